@@ -1,0 +1,96 @@
+"""Feature hashing of tokens into a fixed number of slots.
+
+A token's slot is the standard MurmurHash3 (x86, 32-bit, seed 42) of its UTF-8 bytes, read
+as a signed integer and taken to its non-negative remainder, the rule Spark ML's
+``HashingTF`` applies. Spark SQL's ``hash()`` treats the trailing bytes differently, so the
+hash is computed here with NumPy inside an Arrow-batched pandas UDF: each batch hashes
+only its distinct tokens, grouped by byte length so every step is a vector operation.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
+
+#: Seed of the hash, as used by Spark ML's HashingTF.
+HASH_SEED = 42
+#: Default number of hash slots.
+NUM_FEATURES = 5000
+
+_C1 = np.uint32(0xCC9E2D51)
+_C2 = np.uint32(0x1B873593)
+
+
+def _rotl(x: np.ndarray, r: int) -> np.ndarray:
+    return (x << np.uint32(r)) | (x >> np.uint32(32 - r))
+
+
+def _mix_k(k: np.ndarray) -> np.ndarray:
+    k = k * _C1
+    k = _rotl(k, 15)
+    return k * _C2
+
+
+def _murmur3_same_length(data: np.ndarray, length: int, seed: int) -> np.ndarray:
+    """Hash ``m`` byte strings of one ``length``, given as an ``(m, length)`` uint8 matrix."""
+    m = data.shape[0]
+    h = np.full(m, seed, dtype=np.uint32)
+    n_blocks = length // 4
+    if n_blocks:
+        blocks = np.ascontiguousarray(data[:, : n_blocks * 4]).view("<u4").reshape(m, n_blocks)
+        for i in range(n_blocks):
+            h ^= _mix_k(blocks[:, i].astype(np.uint32))
+            h = _rotl(h, 13)
+            h = h * np.uint32(5) + np.uint32(0xE6546B64)
+    tail = length & 3
+    if tail:
+        k = np.zeros(m, dtype=np.uint32)
+        for j in range(tail):
+            k ^= data[:, n_blocks * 4 + j].astype(np.uint32) << np.uint32(8 * j)
+        h ^= _mix_k(k)
+    h ^= np.uint32(length)
+    h ^= h >> np.uint32(16)
+    h = h * np.uint32(0x85EBCA6B)
+    h ^= h >> np.uint32(13)
+    h = h * np.uint32(0xC2B2AE35)
+    h ^= h >> np.uint32(16)
+    return h
+
+
+def murmur3_32(tokens: list[str], seed: int = HASH_SEED) -> np.ndarray:
+    """Signed 32-bit MurmurHash3 of each token's UTF-8 bytes."""
+    encoded = [t.encode("utf-8") for t in tokens]
+    lengths = np.fromiter((len(b) for b in encoded), dtype=np.int64, count=len(encoded))
+    out = np.empty(len(encoded), dtype=np.uint32)
+    with np.errstate(over="ignore"):
+        for length in np.unique(lengths):
+            idx = np.flatnonzero(lengths == length)
+            joined = b"".join(encoded[i] for i in idx)
+            data = np.frombuffer(joined, dtype=np.uint8).reshape(len(idx), int(length))
+            out[idx] = _murmur3_same_length(data, int(length), seed)
+    return out.view(np.int32)
+
+
+def slots_of(tokens: list[str], num_features: int = NUM_FEATURES, seed: int = HASH_SEED) -> np.ndarray:
+    """Non-negative slot of each token: ``murmur3(token) mod num_features``."""
+    return np.mod(murmur3_32(tokens, seed).astype(np.int64), num_features).astype(np.int32)
+
+
+def hash_slots(tokens: Column, num_features: int = NUM_FEATURES) -> Column:
+    """``array<string>`` of tokens to the ``array<int>`` of their hash slots, element-wise."""
+
+    @F.pandas_udf(ArrayType(IntegerType()))
+    def _slots(batch: pd.Series) -> pd.Series:
+        lists = [[] if v is None else v for v in batch]
+        sizes = np.fromiter((len(v) for v in lists), dtype=np.int64, count=len(lists))
+        if sizes.sum() == 0:
+            return pd.Series([np.empty(0, dtype=np.int32) for _ in lists])
+        flat = np.concatenate([np.asarray(v, dtype=object) for v in lists if len(v)])
+        codes, uniques = pd.factorize(flat)
+        flat_slots = slots_of(list(uniques), num_features)[codes]
+        return pd.Series(np.split(flat_slots, np.cumsum(sizes)[:-1]))
+
+    return _slots(tokens)

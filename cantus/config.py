@@ -19,6 +19,9 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 #: Setting that names the folder where jobs write their tables.
@@ -53,12 +56,10 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
     Returns ``None`` when the session names none; callers then keep lineage and persist.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
-        "spark.checkpoint.dir", None
-    )
-    if not path:
-        return None
     sc = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    if not path:
+        return sc.getCheckpointDir()
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(path)
     return path
@@ -68,15 +69,13 @@ def stream_checkpoint(spark: SparkSession, name: str, location: str | None = Non
     """Checkpoint location of the streaming job ``name``.
 
     An explicit ``location`` wins; otherwise a fixed folder under the shared checkpoint
-    folder, so a restarted job resumes where it stopped.
+    folder, else under the output folder, so a restarted job resumes where it stopped.
     """
     if location:
         return location
     root = checkpoint_dir(spark)
     if root is None:
-        raise ValueError(
-            f"streaming job {name!r} needs a checkpoint location: pass one or set spark.checkpoint.dir"
-        )
+        return os.path.join(output_root(spark), "_checkpoints", name)
     return os.path.join(root, "streams", name)
 
 

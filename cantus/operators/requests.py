@@ -108,7 +108,10 @@ def approx_distinct_songs_daily(requests: DataFrame, relative_sd: float = 0.01)
     """
     song = (
         F.when(F.col("channel") == "page", F.col("label"))
-        .when(F.col("channel") == "api", F.concat(F.col("artist"), F.lit("\u0000"), F.col("song")))
+        .when(
+            F.col("channel") == "api",
+            F.when(F.col("artist").isNotNull() & F.col("song").isNotNull(), F.to_json(F.array("artist", "song"))),
+        )
     )
     rows = requests.where(F.col("requested_at").isNotNull()).withColumn("_song", song).where(F.col("_song").isNotNull())
     return rows.groupBy(utc_date(F.col("requested_at")).alias("day"), "channel").agg(

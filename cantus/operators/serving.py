@@ -143,7 +143,8 @@ def lookup_neighbors(keys: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def _key_string(artist: F.Column, song: F.Column) -> F.Column:
-    return F.concat(artist, F.lit("\u0000"), song)
+    """One string per exact key; JSON keeps it injective whatever characters the names hold."""
+    return F.to_json(F.array(artist, song))
 
 
 def live_recommend(keys: DataFrame, vectors: DataFrame, k: int = TOP_K, tile_rows: int = 2000) -> DataFrame:

@@ -94,3 +94,23 @@ def hash_slots(tokens: Column, num_features: int = NUM_FEATURES) -> Column:
         return pd.Series(np.split(flat_slots, np.cumsum(sizes)[:-1]))
 
     return _slots(tokens)
+
+
+def hash_slot(token: Column, num_features: int = NUM_FEATURES) -> Column:
+    """The hash slot of a single ``string`` token column; a null token gets slot -1.
+
+    The result is wrapped non-nullable so that the optimizer never derives a null
+    filter on it and evaluates the UDF twice.
+    """
+
+    @F.pandas_udf(IntegerType())
+    def _slot(batch: pd.Series) -> pd.Series:
+        codes, uniques = pd.factorize(batch)
+        out = np.full(len(batch), -1, dtype=np.int64)
+        if len(uniques):
+            slots = slots_of(list(uniques), num_features).astype(np.int64)
+            known = codes >= 0
+            out[known] = slots[codes[known]]
+        return pd.Series(out).where(codes >= 0, None).astype("Int32")
+
+    return F.coalesce(_slot(token), F.lit(-1))

@@ -6,7 +6,7 @@ generation on the executors.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Characters stripped from both ends of a text: every Unicode White_Space character plus
@@ -76,3 +76,14 @@ def remove_words(tokens: Column, words: list[str]) -> Column:
     """Drop every token found in ``words``; order and repeats of the others stay."""
     stop = F.array(*[F.lit(w) for w in sorted(set(words))])
     return F.filter(tokens, lambda t: ~F.array_contains(stop, t))
+
+
+def drop_stop_words(rows: DataFrame, column: str, words: list[str]) -> DataFrame:
+    """Rows of ``rows`` whose ``column`` is not one of ``words``.
+
+    A broadcast anti-join against the (fixed, small) word list runs as a generated hash
+    join, much faster than a per-token scan of the list.
+    """
+    spark = rows.sparkSession
+    stop = spark.createDataFrame([(w,) for w in sorted(set(words))], f"{column} string")
+    return rows.join(F.broadcast(stop), column, "left_anti")

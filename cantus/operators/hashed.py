@@ -7,13 +7,12 @@ are windows over ``item_id`` and reuse the items' hash partitioning.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cantus.functions.hashing import NUM_FEATURES, hash_slots
+from cantus.functions.hashing import NUM_FEATURES, hash_slot
 from cantus.functions.stopwords import spark_english_stop_words
-from cantus.functions.text import split_whitespace
+from cantus.functions.text import drop_stop_words, remove_words, split_whitespace
 
 
 def tokenize_whitespace(items: DataFrame, stop_words: list[str] | None = None) -> DataFrame:
@@ -23,17 +22,25 @@ def tokenize_whitespace(items: DataFrame, stop_words: list[str] | None = None) -
     Stop words are matched ignoring case; ``None`` uses Spark ML's English list.
     """
     words = stop_words if stop_words is not None else spark_english_stop_words()
-    split = items.select("item_id", split_whitespace(F.col("text")).alias("_words"))
-    remover = StopWordsRemover(inputCol="_words", outputCol="tokens", stopWords=words, caseSensitive=False)
-    return remover.transform(split).select("item_id", "tokens")
+    lowered = sorted({w.lower() for w in words})
+    return items.select("item_id", remove_words(split_whitespace(F.col("text")), lowered).alias("tokens"))
 
 
-def hashed_tf(tokens: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
-    """``item_id, slot, count``: tokens counted into hash slots, collisions adding up.
+def whitespace_token_rows(items: DataFrame, stop_words: list[str] | None = None) -> DataFrame:
+    """``item_id, token``: one row per flow A token occurrence, stop words removed."""
+    words = stop_words if stop_words is not None else spark_english_stop_words()
+    exploded = items.select("item_id", F.explode(split_whitespace(F.col("text"))).alias("token"))
+    return drop_stop_words(exploded, "token", [w.lower() for w in words])
+
 
-    An item without tokens has no rows.
+def hashed_tf(items: DataFrame, num_features: int = NUM_FEATURES, stop_words: list[str] | None = None) -> DataFrame:
+    """``item_id, slot, count``: each item's flow A tokens counted into hash slots.
+
+    Different tokens in one slot add up; an item without tokens has no rows. The count
+    is combined map-side, and the item rows are already partitioned by ``item_id``.
     """
-    slots = tokens.select("item_id", F.explode(hash_slots(F.col("tokens"), num_features)).alias("slot"))
+    tokens = whitespace_token_rows(items, stop_words)
+    slots = tokens.select("item_id", hash_slot(F.col("token"), num_features).alias("slot"))
     return slots.groupBy("item_id", "slot").agg(F.count(F.lit(1)).alias("count"))
 
 
@@ -75,7 +82,9 @@ def hashed_tfidf(counts: DataFrame, idf: DataFrame) -> DataFrame:
 
 def fit_transform_hashed(items: DataFrame, num_features: int = NUM_FEATURES) -> tuple[DataFrame, DataFrame]:
     """Fit the IDF on ``items`` and apply it to the same items: ``(features, idf)``."""
+    from cantus.config import cut_lineage
+
     n_items = items.count()
-    counts = hashed_tf(tokenize_whitespace(items), num_features)
+    counts = cut_lineage(hashed_tf(items, num_features))
     idf = fit_idf(counts, n_items)
     return hashed_tfidf(counts, idf), idf

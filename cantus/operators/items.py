@@ -27,16 +27,12 @@ def prepare_items(lyrics: DataFrame, max_chars: int | None = MAX_CHARS, id_col:
 
     Complete rows only (artist, song and text present and non-empty; titles such as
     ``'NA'`` are real titles), one row per id, text stripped and cut to ``max_chars`` code
-    points. Cleaning runs before the de-duplicating shuffle so only cut texts move.
-    Rows sharing an id are repeated deliveries of the same row, so any one of them is kept.
+    points. Cleaning runs after the de-duplicating shuffle, on every partition in
+    parallel, and keeps the result partitioned by ``item_id``. Rows sharing an id are repeated deliveries of the same row, so any one of them is kept.
     """
-    cleaned = drop_incomplete(lyrics).select(
-        F.col(id_col).alias("item_id"),
-        "artist",
-        "song",
-        clean_text(F.col("text"), max_chars).alias("text"),
-    )
-    return cleaned.dropDuplicates(["item_id"])
+    complete = drop_incomplete(lyrics).select(F.col(id_col).alias("item_id"), "artist", "song", "text")
+    deduped = complete.dropDuplicates(["item_id"])
+    return deduped.select("item_id", "artist", "song", clean_text(F.col("text"), max_chars).alias("text"))
 
 
 def assign_item_ids(catalog: DataFrame, id_col: str = "item_id") -> DataFrame:

@@ -55,13 +55,13 @@ def tokenize_whitespace_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def hashed_tf_job(spark: SparkSession, source_dir: str, num_features: int = NUM_FEATURES) -> DataFrame:
     """Flow A hashed term counts of every item."""
     items = item_ops.prepare_items(read_lyrics(spark, source_dir))
-    return hashed.hashed_tf(hashed.tokenize_whitespace(items), num_features)
+    return hashed.hashed_tf(items, num_features)
 
 
 def fit_idf_job(spark: SparkSession, source_dir: str, num_features: int = NUM_FEATURES) -> DataFrame:
     """Flow A IDF per hash slot, fitted over the whole catalog."""
     items = cleaned_items(spark, source_dir)
-    counts = hashed.hashed_tf(hashed.tokenize_whitespace(items), num_features)
+    counts = hashed.hashed_tf(items, num_features)
     return hashed.fit_idf(counts, items.count())
 
 
@@ -79,7 +79,7 @@ def tokenize_words_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def build_vocabulary_job(spark: SparkSession, source_dir: str, max_features: int = vocab.MAX_FEATURES) -> DataFrame:
     """Flow B vocabulary with document frequency and smoothed IDF."""
     items = cleaned_items(spark, source_dir)
-    tf = vocab.term_frequencies(vocab.tokenize_words(items))
+    tf = vocab.term_frequencies(items)
     return vocab.build_vocabulary(tf, items.count(), max_features)
 
 

@@ -99,7 +99,7 @@ def hashed_tf_stream(
         items = drop_incomplete(batch).select(
             F.col("track_id").alias("item_id"), clean_text(F.col("text"), max_chars).alias("text")
         )
-        write_batch(hashed.hashed_tf(hashed.tokenize_whitespace(items), num_features), counts_t, batch_id)
+        write_batch(hashed.hashed_tf(items, num_features), counts_t, batch_id)
 
     complete = drop_incomplete(_read_stream(spark, source, LYRICS_SCHEMA, max_files))
     run_to_completion(_new_tracks(complete), f"hashed_tf_{os.path.basename(root)}", handle, ckpt)

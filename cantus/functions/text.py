@@ -85,5 +85,6 @@ def drop_stop_words(rows: DataFrame, column: str, words: list[str]) -> DataFrame
     join, much faster than a per-token scan of the list.
     """
     spark = rows.sparkSession
-    stop = spark.createDataFrame([(w,) for w in sorted(set(words))], f"{column} string")
+    literal = F.array(*[F.lit(w) for w in sorted(set(words))])
+    stop = spark.range(1).select(F.explode(literal).alias(column))
     return rows.join(F.broadcast(stop), column, "left_anti")

@@ -16,7 +16,7 @@ Vectors arrive either dense (``vector: array<float|double>``) or sparse (``idx:
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -233,6 +233,56 @@ def self_join(rows: DataFrame, n_rows: int, spec: SearchSpec, tile_rows: int = 1
     return replicated.groupBy("_pair").applyInPandas(run, PAIR_SCHEMA)
 
 
+def bucketed_self_join(rows: DataFrame, spec: SearchSpec, tile_rows: int = 1000) -> DataFrame:
+    """LSH self-join that only scores rows sharing a bucket: ``item_id, similar_id, score``.
+
+    ``rows`` carries ``buckets`` (one per table). For each table, every bucket is split
+    into tiles of at most about ``tile_rows`` rows (so a bucket holding a third of all rows
+    becomes many bounded groups), and each tile pair of a bucket is one group. A pair is
+    emitted only in the first table where its rows share a bucket, so it appears once.
+    Work grows with the sum of squared bucket sizes instead of the square of the catalog.
+    """
+    cols = _payload_cols(rows, replace(spec, shared_bucket=True))
+    per_table = rows.select(*cols).select(
+        "*", F.posexplode(F.col("buckets")).alias("_table", "_bucket")
+    )
+    sizes = per_table.groupBy("_table", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    tiles = sizes.select("_table", "_bucket", F.greatest(F.lit(1), F.ceil(F.col("_n") / tile_rows)).cast("int").alias("_t"))
+    keyed = per_table.join(tiles, ["_table", "_bucket"]).withColumn(
+        "_tile", F.pmod(F.xxhash64("item_id"), F.col("_t")).cast("int")
+    )
+    pair_ids = F.transform(
+        F.sequence(F.lit(0), F.col("_t") - 1),
+        lambda u: F.least(F.col("_tile"), u) * F.col("_t") + F.greatest(F.col("_tile"), u),
+    )
+    replicated = keyed.withColumn("_pair", F.explode(F.array_distinct(pair_ids)))
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        n_t = int(pdf["_t"].iloc[0])
+        table = int(pdf["_table"].iloc[0])
+        ta, tb = divmod(int(pdf["_pair"].iloc[0]), n_t)
+        sides = []
+        for t in (ta, tb):
+            side = pdf[pdf["_tile"] == t].reset_index(drop=True)
+            sides.append((side["item_id"].to_numpy(dtype=np.int64), _matrix(side, spec), _aux(side, replace(spec, shared_bucket=True))))
+        (ids_a, mat_a, aux_a), (ids_b, mat_b, aux_b) = sides
+
+        def allowed(ia, ib, xa, xb):
+            ok = ia[:, None] != ib[None, :]
+            for t in range(table):
+                ok &= xa["buckets"][:, t][:, None] != xb["buckets"][:, t][None, :]
+            return ok
+
+        if ta == tb:
+            return _pairs_from_block(ids_a, ids_a, mat_a, mat_a, allowed(ids_a, ids_a, aux_a, aux_a), spec)
+        mask = allowed(ids_a, ids_b, aux_a, aux_b)
+        forward = _pairs_from_block(ids_a, ids_b, mat_a, mat_b, mask, spec)
+        backward = _pairs_from_block(ids_b, ids_a, mat_b, mat_a, mask.T, spec)
+        return pd.concat([forward, backward], ignore_index=True)
+
+    return replicated.groupBy("_table", "_bucket", "_pair").applyInPandas(run, PAIR_SCHEMA)
+
+
 def cross_join(
     queries: DataFrame, n_queries: int, candidates: DataFrame, n_candidates: int, spec: SearchSpec, tile_rows: int = 1000
 ) -> DataFrame:

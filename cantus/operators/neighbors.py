@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cantus.operators.blocks import SearchSpec, cross_join, rank_pairs, self_join, sparse_rows
+from cantus.operators.blocks import SearchSpec, bucketed_self_join, cross_join, rank_pairs, self_join, sparse_rows
 from cantus.operators.lsh import BUCKET_LENGTH, bucket_arrays, dense_bucket_array, sparse_buckets
 
 #: Distance bound of the neighbour lists: unit vectors closer than 1.1 (cosine above 0.395).
@@ -53,7 +53,7 @@ def similarity_join_lsh(
     """Like :func:`similarity_join_exact`, but only over LSH candidates (a shared bucket in any table)."""
     rows = dense_rows(vectors).withColumn("buckets", dense_bucket_array(F.col("vector"), dirs, bucket_length))
     spec = SearchSpec(metric="euclidean", max_distance=max_distance, shared_bucket=True)
-    pairs = self_join(rows, rows.count(), spec, tile_rows)
+    pairs = bucketed_self_join(rows, spec, tile_rows)
     return pairs.select(F.col("item_id").alias("track_id"), "similar_id", F.col("score").alias("distance"))
 
 
@@ -91,14 +91,16 @@ def sparse_neighbors(
     """``item_id, similar_id, distance, rank`` over sparse unit vectors in long form.
 
     ``distance = sqrt(2 - 2 cosine)``. With ``buckets`` (``item_id, buckets``) only pairs
-    sharing a bucket are considered, which is the LSH join.
+    sharing a bucket are considered, which is the LSH join; it scores only rows that
+    share a bucket, tile by tile within each bucket.
     """
     rows = sparse_rows(postings, feature)
-    shared = buckets is not None
-    if shared:
-        rows = rows.join(buckets, "item_id")
-    spec = SearchSpec(metric="unit_distance", max_distance=max_distance, k=k, dim=dim, shared_bucket=shared)
-    ranked = rank_pairs(self_join(rows, rows.count(), spec, tile_rows), k, descending=False)
+    spec = SearchSpec(metric="unit_distance", max_distance=max_distance, k=k, dim=dim)
+    if buckets is not None:
+        pairs = bucketed_self_join(rows.join(buckets, "item_id"), spec, tile_rows)
+    else:
+        pairs = self_join(rows, rows.count(), spec, tile_rows)
+    ranked = rank_pairs(pairs, k, descending=False)
     return ranked.select("item_id", "similar_id", F.col("score").alias("distance"), "rank")
 
 

@@ -1,7 +1,7 @@
 """Exact similarity search by tile pairs.
 
 An exact all-pairs search is quadratic by definition, and at the thresholds this library
-serves (cosine above 0.395) neither prefix filtering nor the reference LSH settings prune
+serves (cosine above 0.395) neither prefix filtering nor the default LSH settings prune
 much. So the search is laid out as a grid: items are hashed into ``T`` tiles of bounded
 size, each tile pair is one group of at most ``2 * tile_rows`` rows, and one Arrow-batched
 task multiplies the pair's two blocks with BLAS and emits only the pairs that pass the
@@ -283,6 +283,23 @@ def bucketed_self_join(rows: DataFrame, spec: SearchSpec, tile_rows: int = 1000)
     return replicated.groupBy("_table", "_bucket", "_pair").applyInPandas(run, PAIR_SCHEMA)
 
 
+def lsh_self_join(rows: DataFrame, spec: SearchSpec, tile_rows: int = 1000) -> DataFrame:
+    """LSH self-join choosing the cheaper of two plans with identical results.
+
+    The bucket sizes (one small aggregate) give the work of scoring bucket by bucket,
+    the sum of squared bucket sizes over all tables. When wide buckets make that larger
+    than scoring every pair once, the tile grid with a shared-bucket mask is used instead.
+    """
+    sizes = rows.select(F.posexplode("buckets").alias("_table", "_bucket")).groupBy("_table", "_bucket").count()
+    stats = sizes.agg(F.sum(F.col("count") * F.col("count")).alias("work"), F.sum("count").alias("rows")).collect()[0]
+    n_tables = rows.select(F.size("buckets").alias("n")).limit(1).collect()
+    n_rows = int(stats["rows"] or 0) // max(1, int(n_tables[0]["n"]) if n_tables else 1)
+    bucket_work = float(stats["work"] or 0)
+    if bucket_work <= n_rows * float(n_rows) / 2:
+        return bucketed_self_join(rows, spec, tile_rows)
+    return self_join(rows, n_rows, replace(spec, shared_bucket=True), tile_rows)
+
+
 def cross_join(
     queries: DataFrame, n_queries: int, candidates: DataFrame, n_candidates: int, spec: SearchSpec, tile_rows: int = 1000
 ) -> DataFrame:

@@ -28,7 +28,8 @@ def prepare_items(lyrics: DataFrame, max_chars: int | None = MAX_CHARS, id_col:
     Complete rows only (artist, song and text present and non-empty; titles such as
     ``'NA'`` are real titles), one row per id, text stripped and cut to ``max_chars`` code
     points. Cleaning runs after the de-duplicating shuffle, on every partition in
-    parallel, and keeps the result partitioned by ``item_id``. Rows sharing an id are repeated deliveries of the same row, so any one of them is kept.
+    parallel, and keeps the result partitioned by ``item_id``. Rows sharing an id are
+    repeated deliveries of the same row, so any one of them is kept.
     """
     complete = drop_incomplete(lyrics).select(F.col(id_col).alias("item_id"), "artist", "song", "text")
     deduped = complete.dropDuplicates(["item_id"])
@@ -39,7 +40,7 @@ def assign_item_ids(catalog: DataFrame, id_col: str = "item_id") -> DataFrame:
     """Give every row, repeated rows included, its own unique 64-bit id.
 
     The ids depend on partitioning, so the result must be written once (see
-    ``cantus.plans.catalog.assign_ids_job``) before anything reuses it.
+    ``cantus.plans.features.assign_ids_job``) before anything reuses it.
     """
     return catalog.select(F.monotonically_increasing_id().alias(id_col), *catalog.columns)
 

@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cantus.operators.blocks import SearchSpec, bucketed_self_join, cross_join, rank_pairs, self_join, sparse_rows
+from cantus.operators.blocks import SearchSpec, cross_join, lsh_self_join, rank_pairs, self_join, sparse_rows
 from cantus.operators.lsh import BUCKET_LENGTH, bucket_arrays, dense_bucket_array, sparse_buckets
 
 #: Distance bound of the neighbour lists: unit vectors closer than 1.1 (cosine above 0.395).
@@ -53,7 +53,7 @@ def similarity_join_lsh(
     """Like :func:`similarity_join_exact`, but only over LSH candidates (a shared bucket in any table)."""
     rows = dense_rows(vectors).withColumn("buckets", dense_bucket_array(F.col("vector"), dirs, bucket_length))
     spec = SearchSpec(metric="euclidean", max_distance=max_distance, shared_bucket=True)
-    pairs = bucketed_self_join(rows, spec, tile_rows)
+    pairs = lsh_self_join(rows, spec, tile_rows)
     return pairs.select(F.col("item_id").alias("track_id"), "similar_id", F.col("score").alias("distance"))
 
 
@@ -97,7 +97,7 @@ def sparse_neighbors(
     rows = sparse_rows(postings, feature)
     spec = SearchSpec(metric="unit_distance", max_distance=max_distance, k=k, dim=dim)
     if buckets is not None:
-        pairs = bucketed_self_join(rows.join(buckets, "item_id"), spec, tile_rows)
+        pairs = lsh_self_join(rows.join(buckets, "item_id"), spec, tile_rows)
     else:
         pairs = self_join(rows, rows.count(), spec, tile_rows)
     ranked = rank_pairs(pairs, k, descending=False)

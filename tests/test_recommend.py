@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cantus.operators.neighbors import dense_neighbors, label_pairs
 from cantus.operators.serving import live_recommend, recommend_keys
 
+# Songs, artists and texts below are made up for the test.
 VECTORS = [
     (0, "A", "x", [1.0, 0.0]),
     (1, "B", "y", [0.8, 0.6]),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cantus.operators import hashed, items as item_ops
 from cantus.streaming import jobs
 
+# Songs, artists and texts below are made up for the test.
 LYRICS = "track_id long, artist string, song string, link string, text string"
 REQUESTS = (
     "request_id long, requested_at timestamp, received_at timestamp, channel string, label string, artist string, song string"

@@ -54,6 +54,7 @@ def test_word_tokens(spark):
     assert vocab.tokenize_words(items).collect()[0].tokens == ["don", "stop", "日本語", "a_b", "42"]
 
 
+# Songs, artists and texts below are made up for the test.
 CORPUS = [(0, "rain rain night"), (1, "rain night"), (2, "sun night"), (3, "the a")]
 
 

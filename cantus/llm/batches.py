@@ -55,16 +55,19 @@ def with_text_columns(
     return, all by default; only they and the text travel to Python.
     """
     keep = df.columns if keep is None else keep
-    source = df.select(*(F.col(f"`{c}`") for c in keep), F.col(f"`{text}`").cast("string").alias("text"))
-    out = StructType([*source.schema.fields[:-1], *fields])
-    names = out.names
-    types = [None] * len(keep)
+    columns = [F.col(f"`{c}`") for c in keep]
+    place = keep.index(text) if text in keep else len(keep)
+    if place == len(keep):
+        columns.append(F.col(f"`{text}`"))
+    source = df.select(*columns)
+    out = StructType([*source.schema.fields[: len(keep)], *fields])
+    names, kept = out.names, len(keep)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = make()
         for batch in batches:
-            for part in slices(batch, len(types)):
-                texts = [t or "" for t in part.column(len(types)).to_pylist()]
-                yield pa.RecordBatch.from_arrays([*part.columns[: len(types)], *compute(texts)], names=names)
+            for part in slices(batch, place):
+                texts = [t or "" for t in part.column(place).to_pylist()]
+                yield pa.RecordBatch.from_arrays([*part.columns[:kept], *compute(texts)], names=names)
 
     return source.mapInArrow(run, out)

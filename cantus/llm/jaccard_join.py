@@ -1,8 +1,8 @@
 """Groups of documents whose word n-gram sets overlap: an exact Jaccard self-join.
 
 1. Every text becomes a set of shingle hashes. Equal sets are collapsed to one.
-2. Similar sets share many of their smallest hashes. Sets that share too few of them with any
-   others are done. Of the rest, those that share one of their rarest common hashes form
+2. Similar sets share many of their smallest hashes. Sets that share too few of them with
+   others of like size are done. Of the rest, those that share one of their rarest common hashes form
    clusters, so every link lies inside a cluster.
 3. Each cluster is joined with itself in prefix trees: sets are stored in one order, most
    frequent shingle first, and sets that begin alike share nodes. A search adds up the overlap
@@ -20,7 +20,7 @@ without an id are returned with an empty component.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from math import ceil
+from math import log
 
 import numpy as np
 import pandas as pd
@@ -38,6 +38,8 @@ from cantus.llm.word_hashes import hash_words, mix, shingles
 BLOCK_SHINGLES = 1_500_000
 #: Members of a cluster, on average, that every one of its blocks holds to tie the blocks together.
 PIVOTS = 8
+#: Width of a band of sizes, in steps from a size to the largest similar one.
+BAND_STEPS = 3
 #: Levels of the prefix trees.
 LEVELS = 8
 
@@ -54,9 +56,9 @@ def least_overlap(size: int, percent: int) -> int:
     return -(-size * percent // 100)
 
 
-def shared_at_least(size: int, percent: int) -> int:
+def shared_at_least(size: int) -> int:
     """Common hashes that the signatures of two similar sets of this size are sure to hold."""
-    return max(1, (100 - percent) * size // 200)
+    return max(1, size // 10)
 
 
 def _signatures(length: int, percent: int) -> Callable[[], Callable[[list[str]], list]]:
@@ -64,29 +66,35 @@ def _signatures(length: int, percent: int) -> Callable[[], Callable[[list[str]],
         sets = sets_of(texts, length)
         sizes = [len(s) for s in sets]
         keys = [s.sum(dtype=np.uint64).tobytes() + np.bitwise_xor.reduce(mix(s)).tobytes() if len(s) else None for s in sets]
-        cut = [n - least_overlap(n, percent) + shared_at_least(n, percent) if n else 0 for n in sizes]
+        cut = [n - least_overlap(n, percent) + shared_at_least(n) if n else 0 for n in sizes]
         stops = np.cumsum([0, *cut])
         flat = np.concatenate([np.zeros(0, np.uint64), *(s[:c] for s, c in zip(sets, cut, strict=True))])
-        needed = [shared_at_least(least_overlap(n, percent), percent) for n in sizes]
+        needed = [shared_at_least(least_overlap(n, percent)) for n in sizes]
         smallest = pa.ListArray.from_arrays(pa.array(stops, pa.int32()), pa.array(flat.view(np.int64)))
         return [pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), smallest, pa.array(needed, pa.int64())]
 
     return lambda: compute
 
 
-def find_clusters(sets: DataFrame) -> DataFrame:
+def find_clusters(sets: DataFrame, percent: int) -> DataFrame:
     """Clusters of sets that may be similar: ``node`` and ``component``.
 
-    ``sets`` has an id (``rep``), the ``smallest`` hashes, and how many of them are ``needed``
-    in common with another set.
+    ``sets`` has an id (``rep``), the number of shingles, the ``smallest`` hashes, and how many of
+    them are ``needed`` in common with another set. Only sets of like size are compared: each
+    belongs to the band of its size, and to the next one if a similar set may lie there.
     """
-    single = sets.select("rep", "needed", F.explode("smallest").alias("hash"))
-    common = single.groupBy("hash").agg(F.count("*").alias("n")).filter("n > 1")
-    shared = single.join(common, "hash").groupBy("rep", "needed").agg(F.sort_array(F.collect_list(F.struct("n", "hash"))).alias("own"))
+    band = BAND_STEPS * log(100 / percent)
+    most = F.col("n_shingles") * (100.01 / percent)
+    bands = F.sequence(F.floor(F.log("n_shingles") / band), F.floor(F.log(most) / band))
+    banded = sets.select("rep", "needed", F.explode(bands).alias("band"), "smallest")
+    single = banded.select("rep", "needed", "band", F.explode("smallest").alias("hash"))
+    common = single.groupBy("hash", "band").agg(F.count("*").alias("n")).filter("n > 1")
+    shared = single.join(common, ["hash", "band"]).groupBy("rep", "band", "needed")
+    shared = shared.agg(F.sort_array(F.collect_list(F.struct("n", "hash"))).alias("own")).filter(F.size("own") >= F.col("needed"))
     rarest = F.slice("own", 1, (F.size("own") - F.col("needed") + 1).cast("int"))
-    keys = cut_lineage(shared.filter(F.size("own") >= F.col("needed")).select("rep", F.explode(rarest["hash"]).alias("hash")))
-    first = keys.groupBy("hash").agg(F.min("rep").alias("first"))
-    return connected_components(keys.join(first, "hash").select(F.col("rep").alias("a"), F.col("first").alias("b")))
+    keys = cut_lineage(shared.select("rep", "band", F.explode(rarest["hash"]).alias("hash")))
+    first = keys.groupBy("hash", "band").agg(F.min("rep").alias("first"))
+    return connected_components(keys.join(first, ["hash", "band"]).select(F.col("rep").alias("a"), F.col("first").alias("b")))
 
 
 class PrefixTree:
@@ -223,7 +231,7 @@ def join_similar(docs: DataFrame, length: int, percent: int, text: str = "text")
     sets = cut_lineage(
         full.groupBy("n_shingles", "key").agg(F.min("doc_id").alias("rep"), F.first("smallest").alias("smallest"), F.first("needed").alias("needed"))
     )
-    clusters = cut_lineage(find_clusters(sets).select(F.col("node").alias("doc_id"), F.col("component").alias("cluster")))
+    clusters = cut_lineage(find_clusters(sets, percent).select(F.col("node").alias("doc_id"), F.col("component").alias("cluster")))
 
     def pack() -> Callable[[list[str]], list]:
         def compute(texts: list[str]) -> list:

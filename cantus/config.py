@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -65,20 +64,6 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return path
 
 
-def stream_checkpoint(spark: SparkSession, name: str, location: str | None = None) -> str:
-    """Checkpoint location of the streaming job ``name``.
-
-    An explicit ``location`` wins; otherwise a fixed folder under the shared checkpoint
-    folder, else under the output folder, so a restarted job resumes where it stopped.
-    """
-    if location:
-        return location
-    root = checkpoint_dir(spark)
-    if root is None:
-        return os.path.join(output_root(spark), "_checkpoints", name)
-    return os.path.join(root, "streams", name)
-
-
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` reliably before it is reused several times.
 
@@ -89,8 +74,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     if checkpoint_dir(df.sparkSession) is not None:
         return df.checkpoint(eager=True)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
-def unique_suffix() -> str:
-    """A short random suffix for scratch tables made inside one run."""
-    return uuid.uuid4().hex[:12]

@@ -32,7 +32,7 @@ def strip_edges(text: Column) -> Column:
     return F.regexp_replace(leading, EDGE_WHITESPACE_CLASS + "+$", "")
 
 
-def clean_text(text: Column, max_chars: int | None = MAX_CHARS) -> Column:
+def clean_text(text: Column, max_chars: int | None = None) -> Column:
     """Strip the edges of ``text``, then keep its first ``max_chars`` code points.
 
     Stripping comes first, so a text of white space only becomes ``''``. ``None`` keeps
@@ -61,7 +61,7 @@ def split_whitespace(text: Column) -> Column:
     dropped and ``''`` gives ``['']``, as Java's ``String.split`` does.
     """
     lowered = F.lower(text)
-    trimmed = F.regexp_replace(lowered, ASCII_WHITESPACE_CLASS + "+$", "")
+    trimmed = F.regexp_replace(lowered, ASCII_WHITESPACE_CLASS + r"+\z", "")
     parts = F.split(trimmed, ASCII_WHITESPACE_CLASS, -1)
     only_separators = (F.length(lowered) > 0) & (F.length(trimmed) == 0)
     return F.when(only_separators, F.array().cast("array<string>")).otherwise(parts)

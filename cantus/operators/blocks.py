@@ -121,6 +121,12 @@ def _pairs_from_block(
         if spec.max_distance is not None:
             ok = vals < spec.max_distance
             rows, cols, vals = rows[ok], cols[ok], vals[ok]
+        if spec.k is not None and len(rows):
+            order = np.lexsort((ids_b[cols], np.round(vals, 6), rows))
+            rows, cols, vals = rows[order], cols[order], vals[order]
+            starts = np.flatnonzero(np.diff(rows, prepend=-1))
+            place = np.arange(len(rows)) - np.repeat(starts, np.diff(np.append(starts, len(rows))))
+            rows, cols, vals = rows[place < spec.k], cols[place < spec.k], vals[place < spec.k]
     return pd.DataFrame({"item_id": ids_a[rows], "similar_id": ids_b[cols], "score": vals})
 
 
@@ -142,9 +148,11 @@ def _row_topk(scores: np.ndarray, keep: np.ndarray, ids_b: np.ndarray, spec: Sea
     order_b = np.argsort(ids_b, kind="stable")
     by_id = primary[:, order_b]
     ranked = np.argsort(by_id, axis=1, kind="stable")
-    cutoff = np.take_along_axis(by_id, ranked[:, k - 1 : k], axis=1)
-    slack = 2e-6 if spec.metric == "euclidean" else 0.0
-    chosen = by_id <= cutoff + slack
+    if spec.metric == "euclidean":
+        chosen = by_id <= np.take_along_axis(by_id, ranked[:, k - 1 : k], axis=1) + 2e-6
+    else:
+        chosen = np.zeros_like(keep)
+        np.put_along_axis(chosen, ranked[:, :k], True, axis=1)
     chosen &= np.isfinite(by_id)
     out = np.zeros_like(keep)
     out[:, order_b] = chosen
@@ -200,8 +208,8 @@ def self_join(rows: DataFrame, n_rows: int, spec: SearchSpec, tile_rows: int = 1
     """
     n_tiles = tile_count(n_rows, tile_rows)
     cols = _payload_cols(rows, spec)
-    tile = F.pmod(F.xxhash64("item_id"), F.lit(n_tiles)).cast("int")
-    others = F.sequence(F.lit(0), F.lit(n_tiles - 1))
+    tile = F.pmod(F.xxhash64("item_id"), F.lit(n_tiles))
+    others = F.sequence(F.lit(0).cast("long"), F.lit(n_tiles - 1).cast("long"))
     pair_ids = F.transform(
         others, lambda u: F.least(F.col("_tile"), u) * n_tiles + F.greatest(F.col("_tile"), u)
     )
@@ -247,12 +255,12 @@ def bucketed_self_join(rows: DataFrame, spec: SearchSpec, tile_rows: int = 1000)
         "*", F.posexplode(F.col("buckets")).alias("_table", "_bucket")
     )
     sizes = per_table.groupBy("_table", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    tiles = sizes.select("_table", "_bucket", F.greatest(F.lit(1), F.ceil(F.col("_n") / tile_rows)).cast("int").alias("_t"))
+    tiles = sizes.select("_table", "_bucket", F.greatest(F.lit(1), F.ceil(F.col("_n") / tile_rows)).cast("long").alias("_t"))
     keyed = per_table.join(tiles, ["_table", "_bucket"]).withColumn(
-        "_tile", F.pmod(F.xxhash64("item_id"), F.col("_t")).cast("int")
+        "_tile", F.pmod(F.xxhash64("item_id"), F.col("_t"))
     )
     pair_ids = F.transform(
-        F.sequence(F.lit(0), F.col("_t") - 1),
+        F.sequence(F.lit(0).cast("long"), F.col("_t") - 1),
         lambda u: F.least(F.col("_tile"), u) * F.col("_t") + F.greatest(F.col("_tile"), u),
     )
     replicated = keyed.withColumn("_pair", F.explode(F.array_distinct(pair_ids)))
@@ -314,17 +322,17 @@ def cross_join(
     q = (
         queries.select(*cols)
         .withColumn("_side", F.lit(0))
-        .withColumn("_tile", F.pmod(F.xxhash64("item_id"), F.lit(q_tiles)).cast("int"))
+        .withColumn("_tile", F.pmod(F.xxhash64("item_id"), F.lit(q_tiles)))
         .withColumn("_pair", F.explode(F.sequence(F.col("_tile") * c_tiles, F.col("_tile") * c_tiles + c_tiles - 1)))
     )
-    c_tile = F.pmod(F.xxhash64("item_id"), F.lit(c_tiles)).cast("int")
+    c_tile = F.pmod(F.xxhash64("item_id"), F.lit(c_tiles))
     c = (
         candidates.select(*cols)
         .withColumn("_side", F.lit(1))
         .withColumn("_tile", c_tile)
         .withColumn(
             "_pair",
-            F.explode(F.transform(F.sequence(F.lit(0), F.lit(q_tiles - 1)), lambda qt: qt * c_tiles + F.col("_tile"))),
+            F.explode(F.transform(F.sequence(F.lit(0).cast("long"), F.lit(q_tiles - 1).cast("long")), lambda qt: qt * c_tiles + F.col("_tile"))),
         )
     )
 

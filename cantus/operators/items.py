@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cantus.functions.text import MAX_CHARS, clean_text, display_label, is_present
+from cantus.functions.text import clean_text, display_label, is_present
 
 
 def drop_incomplete(catalog: DataFrame, columns: tuple[str, ...] = ("artist", "song", "text")) -> DataFrame:
@@ -22,7 +22,7 @@ def drop_incomplete(catalog: DataFrame, columns: tuple[str, ...] = ("artist", "s
     return catalog.where(cond)
 
 
-def prepare_items(lyrics: DataFrame, max_chars: int | None = MAX_CHARS, id_col: str = "track_id") -> DataFrame:
+def prepare_items(lyrics: DataFrame, max_chars: int | None = None, id_col: str = "track_id") -> DataFrame:
     """Raw catalog rows to the cleaned item table ``item_id, artist, song, text``.
 
     Complete rows only (artist, song and text present and non-empty; titles such as

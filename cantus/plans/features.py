@@ -13,18 +13,19 @@ from pyspark.sql import functions as F
 
 from cantus.config import cut_lineage, output_path
 from cantus.functions.hashing import NUM_FEATURES
+from cantus.functions.text import MAX_CHARS
 from cantus.operators import hashed, items as item_ops, vocab
 from cantus.sources.tables import read_lyrics, write_parquet
 
 
 def cleaned_items(spark: SparkSession, source_dir: str) -> DataFrame:
     """The cleaned item table of ``lyrics``, materialised once for reuse."""
-    return cut_lineage(item_ops.prepare_items(read_lyrics(spark, source_dir)))
+    return cut_lineage(item_ops.prepare_items(read_lyrics(spark, source_dir), MAX_CHARS))
 
 
 def prepare_items_job(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:
     """Clean the raw catalog into the item table every feature job reads, and save it."""
-    items = item_ops.prepare_items(read_lyrics(spark, source_dir))
+    items = item_ops.prepare_items(read_lyrics(spark, source_dir), MAX_CHARS)
     return write_parquet(items, out or output_path(spark, "items"))
 
 
@@ -37,24 +38,24 @@ def sample_items_job(
     spark: SparkSession, source_dir: str, n: int | None = 10_000, seed: int = 42, out: str | None = None
 ) -> DataFrame:
     """Draw flow A's seeded fixed-size sample and save its item list ``item_id, artist, song``."""
-    items = item_ops.prepare_items(read_lyrics(spark, source_dir))
+    items = item_ops.prepare_items(read_lyrics(spark, source_dir), MAX_CHARS)
     sample = item_ops.sample_items(items, n, seed).select("item_id", "artist", "song")
     return write_parquet(sample, out or output_path(spark, "sampled_items"))
 
 
 def duplicate_keys_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Song keys held by more than one item: the case where lookups merge several lists."""
-    return item_ops.duplicate_catalog_keys(item_ops.prepare_items(read_lyrics(spark, source_dir)))
+    return item_ops.duplicate_catalog_keys(item_ops.prepare_items(read_lyrics(spark, source_dir), MAX_CHARS))
 
 
 def tokenize_whitespace_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Flow A tokens of every item."""
-    return hashed.tokenize_whitespace(item_ops.prepare_items(read_lyrics(spark, source_dir)))
+    return hashed.tokenize_whitespace(item_ops.prepare_items(read_lyrics(spark, source_dir), MAX_CHARS))
 
 
 def hashed_tf_job(spark: SparkSession, source_dir: str, num_features: int = NUM_FEATURES) -> DataFrame:
     """Flow A hashed term counts of every item."""
-    items = item_ops.prepare_items(read_lyrics(spark, source_dir))
+    items = item_ops.prepare_items(read_lyrics(spark, source_dir), MAX_CHARS)
     return hashed.hashed_tf(items, num_features)
 
 
@@ -73,7 +74,7 @@ def hashed_tfidf_job(spark: SparkSession, source_dir: str, num_features: int = N
 
 def tokenize_words_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Flow B tokens of every item."""
-    return vocab.tokenize_words(item_ops.prepare_items(read_lyrics(spark, source_dir)))
+    return vocab.tokenize_words(item_ops.prepare_items(read_lyrics(spark, source_dir), MAX_CHARS))
 
 
 def build_vocabulary_job(spark: SparkSession, source_dir: str, max_features: int = vocab.MAX_FEATURES) -> DataFrame:

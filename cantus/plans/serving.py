@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cantus.config import cut_lineage, output_path
+from cantus.functions.text import MAX_CHARS
 from cantus.operators import requests as req_ops
 from cantus.operators import serving
 from cantus.operators.lsh import BUCKET_LENGTH, NUM_TABLES, candidate_pair_count, dense_bucket_array, random_directions
@@ -131,7 +132,7 @@ def catalog_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
     lyrics = read_lyrics(spark, source_dir)
     return catalog_counts(
-        lyrics, prepare_items(lyrics), read_song_vectors(spark, source_dir), read_stored_neighbors(spark, source_dir)
+        lyrics, prepare_items(lyrics, MAX_CHARS), read_song_vectors(spark, source_dir), read_stored_neighbors(spark, source_dir)
     )
 
 

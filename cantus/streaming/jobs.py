@@ -16,7 +16,7 @@ from cantus.functions.hashing import NUM_FEATURES
 from cantus.functions.text import MAX_CHARS, clean_text
 from cantus.operators import hashed
 from cantus.operators.items import drop_incomplete
-from cantus.sources.tables import read_song_vectors, read_stored_neighbors, table_path
+from cantus.sources.tables import read_song_vectors, read_stored_neighbors, table_path, write_parquet
 from cantus.streaming.sinks import locations, read_batches, run_to_completion, write_batch
 
 LYRICS_SCHEMA = "track_id bigint, artist string, song string, link string, text string"
@@ -55,7 +55,7 @@ def ingest_catalog_stream(
     source: str,
     checkpoint: str | None = None,
     out: str | None = None,
-    max_chars: int | None = MAX_CHARS,
+    max_chars: int | None = None,
     max_files: int | None = None,
 ) -> DataFrame:
     """Ingest catalog deliveries into the cleaned item table; incomplete rows go to quarantine.
@@ -85,7 +85,7 @@ def hashed_tf_stream(
     checkpoint: str | None = None,
     out: str | None = None,
     num_features: int = NUM_FEATURES,
-    max_chars: int | None = MAX_CHARS,
+    max_chars: int | None = None,
     max_files: int | None = None,
 ) -> DataFrame:
     """Featurise newly arriving complete tracks into hashed term counts (no fitted state needed).
@@ -170,19 +170,20 @@ def request_counts_hourly_stream(
 
     run_to_completion(stream, f"request_counts_{os.path.basename(root)}", handle, ckpt, output_mode="update")
     updates = read_batches(spark, updates_t, HOURLY_SCHEMA)
-    return updates.groupBy("window_start", "channel").agg(
+    latest = updates.groupBy("window_start", "channel").agg(
         F.max_by("requests", "batch_id").cast("bigint").alias("requests")
     )
+    return write_parquet(latest, os.path.join(root, "counts"))
 
 
 def stream_ingest_catalog_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the ``lyrics`` table of ``source_dir`` into the cleaned item table."""
-    return ingest_catalog_stream(spark, table_path(source_dir, "lyrics"))
+    return ingest_catalog_stream(spark, table_path(source_dir, "lyrics"), max_chars=MAX_CHARS)
 
 
 def stream_hashed_tf_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the ``lyrics`` table of ``source_dir`` into hashed term counts."""
-    return hashed_tf_stream(spark, table_path(source_dir, "lyrics"))
+    return hashed_tf_stream(spark, table_path(source_dir, "lyrics"), max_chars=MAX_CHARS)
 
 
 def stream_recommend_requests_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -14,12 +14,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cantus.config import output_path, stream_checkpoint
+from cantus.config import output_path
 
 
-def source_tag(path: str) -> str:
-    """A short stable tag of a source path, so each source keeps its own checkpoint and output."""
-    return hashlib.sha1(os.path.abspath(path).encode("utf-8")).hexdigest()[:10]
+def source_tag(spark: SparkSession, path: str) -> str:
+    """A short tag of a source's qualified path, the same from any working directory."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    qualified = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(p).toString()
+    return hashlib.sha1(qualified.encode("utf-8")).hexdigest()[:10]
 
 
 def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
@@ -30,7 +32,7 @@ def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
 def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
     """All rows appended so far to a batch-partitioned table (empty before the first batch)."""
     if not _exists(spark, table):
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], schema + ", batch_id long")
     return spark.read.schema(schema + ", batch_id long").parquet(table)
 
 
@@ -64,6 +66,10 @@ def run_to_completion(
 
 
 def locations(spark: SparkSession, name: str, source: str, checkpoint: str | None, out: str | None) -> tuple[str, str]:
-    """``(checkpoint, output root)`` of stream ``name`` reading ``source``."""
-    tag = f"{name}-{source_tag(source)}"
-    return stream_checkpoint(spark, tag, checkpoint), out or output_path(spark, f"streams/{tag}")
+    """``(checkpoint, output root)`` of stream ``name`` reading ``source``.
+
+    The checkpoint lies beside the output unless it is given, so a new output folder starts
+    the stream anew and an old one goes on where it stopped.
+    """
+    root = out or output_path(spark, f"streams/{name}-{source_tag(spark, source)}")
+    return checkpoint or os.path.join(root, "_checkpoint"), root

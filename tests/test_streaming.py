@@ -62,3 +62,15 @@ def test_hourly_counts_accept_late_rows(spark, scratch_dir):
     assert counts[(10, "api")] == 1
     assert counts[(11, "page")] == 1
     assert sum(v for (h, c), v in counts.items() if c == "page") == 11
+
+
+def test_a_new_output_folder_starts_the_stream_anew(spark, scratch_dir):
+    src = os.path.join(scratch_dir, "requests")
+    t0 = dt.datetime(2026, 3, 2, 10, 15)
+    _write(spark, [(1, t0, t0, "page", "L", None, None)], REQUESTS, src, "part1")
+    one, two = (os.path.join(scratch_dir, o) for o in ("one", "two"))
+    first = jobs.request_counts_hourly_stream(spark, src, out=one).collect()
+    assert len(first) == 1
+    assert jobs.request_counts_hourly_stream(spark, src, out=two).collect() == first
+    assert jobs.request_counts_hourly_stream(spark, src, out=one).collect() == first
+    assert spark.read.parquet(os.path.join(one, "counts")).collect() == first

@@ -7,14 +7,17 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from cantus.functions.text import clean_text, display_label
+from cantus.functions.text import clean_text, display_label, split_whitespace
 from cantus.operators import hashed, items as item_ops, vocab
 from cantus.operators.neighbors import sparse_cosine_top
 
 
 def test_clean_text_strips_then_cuts(spark):
     rows = [(" \t\n",), ("\n" + "é" * 2001,), ("  keep  inner \r\n space 　",), (None,)]
-    df = spark.createDataFrame(rows, "text string").select(clean_text(F.col("text")).alias("t"))
+    df = spark.createDataFrame(rows, "text string").select(
+        clean_text(F.col("text"), 2000).alias("t"), clean_text(F.col("text")).alias("whole")
+    )
+    assert df.collect()[1].whole == "é" * 2001
     out = [r.t for r in df.collect()]
     assert out[0] == ""
     assert out[1] == "é" * 2000
@@ -98,3 +101,8 @@ def test_vocabulary_cap_ties_by_term(spark):
     tf = vocab.term_frequencies(items)
     v = vocab.build_vocabulary(tf, 2, max_features=2).orderBy("term_id").collect()
     assert [(r.term_id, r.term, r.total_count, r.doc_freq) for r in v] == [(0, "aa", 2, 2), (1, "cc", 2, 1)]
+
+
+def test_a_final_line_separator_is_no_white_space(spark):
+    row = spark.createDataFrame([("a \u2028",)], "text string").select(split_whitespace(F.col("text")).alias("t")).first()
+    assert row.t == ["a", "\u2028"]

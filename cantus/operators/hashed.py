@@ -7,12 +7,15 @@ are windows over ``item_id`` and reuse the items' hash partitioning.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import HashingTF, StopWordsRemover
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cantus.functions.hashing import NUM_FEATURES, hash_slot
 from cantus.functions.stopwords import spark_english_stop_words
-from cantus.functions.text import drop_stop_words, remove_words, split_whitespace
+from cantus.functions.text import remove_words, split_whitespace
+
+#: Default number of hash slots.
+NUM_FEATURES = 5000
 
 
 def tokenize_whitespace(items: DataFrame, stop_words: list[str] | None = None) -> DataFrame:
@@ -26,22 +29,24 @@ def tokenize_whitespace(items: DataFrame, stop_words: list[str] | None = None) -
     return items.select("item_id", remove_words(split_whitespace(F.col("text")), lowered).alias("tokens"))
 
 
-def whitespace_token_rows(items: DataFrame, stop_words: list[str] | None = None) -> DataFrame:
-    """``item_id, token``: one row per flow A token occurrence, stop words removed."""
-    words = stop_words if stop_words is not None else spark_english_stop_words()
-    exploded = items.select("item_id", F.explode(split_whitespace(F.col("text"))).alias("token"))
-    return drop_stop_words(exploded, "token", [w.lower() for w in words])
-
-
 def hashed_tf(items: DataFrame, num_features: int = NUM_FEATURES, stop_words: list[str] | None = None) -> DataFrame:
     """``item_id, slot, count``: each item's flow A tokens counted into hash slots.
 
-    Different tokens in one slot add up; an item without tokens has no rows. The count
-    is combined map-side, and the item rows are already partitioned by ``item_id``.
+    Different tokens in one slot add up; an item without tokens has no rows. ``items`` has
+    one row per item, so each is counted in place, without a shuffle.
     """
-    tokens = whitespace_token_rows(items, stop_words)
-    slots = tokens.select("item_id", hash_slot(F.col("token"), num_features).alias("slot"))
-    return slots.groupBy("item_id", "slot").agg(F.count(F.lit(1)).alias("count"))
+    words = stop_words if stop_words is not None else spark_english_stop_words()
+    tokens = F.coalesce(split_whitespace(F.col("text")), F.array().cast("array<string>"))
+    # The tokens are in lower case already, so stop words need no further folding.
+    remover = StopWordsRemover(
+        inputCol="tokens", outputCol="kept", stopWords=sorted({w.lower() for w in words}), caseSensitive=True
+    )
+    hasher = HashingTF(inputCol="kept", outputCol="hashed", numFeatures=num_features)
+    counted = hasher.transform(remover.transform(items.select("item_id", tokens.alias("tokens"))))
+    entries = counted.select("item_id", F.unwrap_udt("hashed").alias("h")).select(
+        "item_id", F.explode(F.arrays_zip("h.indices", "h.values")).alias("e")
+    )
+    return entries.select("item_id", F.col("e.indices").alias("slot"), F.col("e.values").cast("bigint").alias("count"))
 
 
 def fit_idf(counts: DataFrame, n_items: int) -> DataFrame:

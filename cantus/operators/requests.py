@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cantus.operators.neighbors import is_nonzero
-from cantus.operators.serving import dedupe_requests, resolve_requests
+from cantus.operators.serving import dedupe_requests, key_index, label_index, resolve_requests
 
 
 def utc_date(ts: Column) -> Column:
@@ -43,7 +43,10 @@ def request_outcomes(requests: DataFrame, vectors: DataFrame, stored: DataFrame)
     """
     resolved = resolve_requests(requests, vectors.select("track_id", "artist", "song"))
     facts, total_nonzero = key_facts(vectors, stored)
-    joined = resolved.join(facts, ["artist", "song"], "left")
+    # Failed requests have no song; their id stands in for the artist, which spreads them over all tasks.
+    spread = F.coalesce("artist", F.col("request_id").cast("string"))
+    facts = facts.withColumnsRenamed({"artist": "_artist", "song": "_song"})
+    joined = resolved.join(facts, (spread == F.col("_artist")) & (F.col("song") == F.col("_song")), "left").drop("_artist", "_song")
     outcome = (
         F.when(F.col("reason").isNotNull(), F.col("reason"))
         .when(F.col("has_stored"), F.lit("stored"))
@@ -86,15 +89,16 @@ def coverage_daily(outcomes: DataFrame) -> DataFrame:
 def top_requested_daily(requests: DataFrame, vectors: DataFrame, k: int = 10) -> DataFrame:
     """Per UTC day of ``requested_at``: the ``k`` resolved songs asked about most often.
 
-    Counting is a map-side-combined aggregate, so a song asked for by a large share of
-    all requests costs one partial count per task.
+    Requests are counted per day and requested name before any join, so a song asked for
+    by a large share of all requests is a handful of rows when names are resolved.
     """
-    resolved = resolve_requests(requests, vectors).where(
-        F.col("reason").isNull() & F.col("requested_at").isNotNull()
-    )
-    counts = resolved.groupBy(utc_date(F.col("requested_at")).alias("day"), "artist", "song").agg(
-        F.count(F.lit(1)).alias("requests")
-    )
+    asked = dedupe_requests(requests).where(F.col("requested_at").isNotNull())
+    asked = asked.groupBy(utc_date(F.col("requested_at")).alias("day"), "channel", "label", "artist", "song").count()
+    by_label = asked.where(F.col("channel") == "page").select("day", "label", "count").join(label_index(vectors), "label")
+    by_key = asked.where(F.col("channel") == "api").join(key_index(vectors), ["artist", "song"])
+    columns = ["day", "artist", "song", "count"]
+    named = by_label.select(*columns).unionByName(by_key.select(*columns))
+    counts = named.groupBy("day", "artist", "song").agg(F.sum("count").alias("requests"))
     w = Window.partitionBy("day").orderBy(F.desc("requests"), F.asc("artist"), F.asc("song"))
     ranked = counts.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
     return ranked.select("day", "rank", "artist", "song", "requests")

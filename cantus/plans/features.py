@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cantus.config import cut_lineage, output_path
-from cantus.functions.hashing import NUM_FEATURES
 from cantus.functions.text import MAX_CHARS
 from cantus.operators import hashed, items as item_ops, vocab
+from cantus.operators.hashed import NUM_FEATURES
 from cantus.sources.tables import read_lyrics, write_parquet
 
 

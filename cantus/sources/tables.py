@@ -68,6 +68,11 @@ def read_requests(spark: SparkSession, folder: str) -> DataFrame:
     return read_parquet(spark, table_path(folder, "song_requests"), REQUEST_COLUMNS)
 
 
+def read_answer_log(spark: SparkSession, folder: str) -> DataFrame:
+    """When the serving stream wrote each answer: ``request_id, batch_id, written_at``."""
+    return read_parquet(spark, table_path(folder, "answer_log"), ["request_id", "batch_id", "written_at"])
+
+
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` to ``path``, replacing any earlier table, and return the written table.
 

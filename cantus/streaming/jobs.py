@@ -12,9 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cantus.functions.hashing import NUM_FEATURES
 from cantus.functions.text import MAX_CHARS, clean_text
 from cantus.operators import hashed
+from cantus.operators.hashed import NUM_FEATURES
 from cantus.operators.items import drop_incomplete
 from cantus.sources.tables import read_song_vectors, read_stored_neighbors, table_path, write_parquet
 from cantus.streaming.sinks import locations, read_batches, run_to_completion, write_batch

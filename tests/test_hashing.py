@@ -1,29 +1,22 @@
-"""Feature hashing must put every token in the slot Spark ML's HashingTF uses."""
+"""Hashed term counts of texts made up for these tests."""
 
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.linalg import SparseVector
-from pyspark.sql import functions as F
+from cantus.operators.hashed import hashed_tf
 
-from cantus.functions.hashing import hash_slots, slots_of
 
-TOKENS = ["", "a", "ab", "abc", "abcd", "night", "rain", "sun", "oh,", "falls.", "é", "日本語", "♪♥—", "x" * 37]
+def test_counts_land_in_known_slots(spark):
+    items = spark.createDataFrame(
+        [(1, "Rain the rain night"), (2, "the"), (3, ""), (4, None), (5, "sun \u2028")], "item_id long, text string"
+    )
+    rows = {}
+    for r in hashed_tf(items).collect():
+        rows.setdefault(r.item_id, {})[r.slot] = r["count"]
+    assert rows[1] == {2478: 2, 1869: 1}
+    assert 2 not in rows and 4 not in rows
+    assert sum(rows[3].values()) == 1  # an empty text holds one empty token
+    assert rows[5][1564] == 1 and sum(rows[5].values()) == 2  # a line separator is a token, not white space
 
 
-def test_slots_match_spark_hashingtf(spark):
-    df = spark.createDataFrame([(i, [t]) for i, t in enumerate(TOKENS)], "i int, tokens array<string>")
-    tf = HashingTF(inputCol="tokens", outputCol="v", numFeatures=5000).transform(df)
-    expected = {r.i: int(r.v.indices[0]) for r in tf.collect() if isinstance(r.v, SparseVector)}
-    ours = slots_of(TOKENS)
-    assert {i: int(ours[i]) for i in range(len(TOKENS))} == expected
-
-
-def test_known_slots():
-    assert slots_of(["sun", "night", "rain"]).tolist() == [1564, 1869, 2478]
-
-
-def test_hash_slots_column(spark):
-    df = spark.createDataFrame([(["rain", "rain", "night"],), ([],), (None,)], "tokens array<string>")
-    rows = df.select(hash_slots(F.col("tokens")).alias("s")).collect()
-    assert rows[0].s == [2478, 2478, 1869]
-    assert rows[1].s == []
-    assert rows[2].s == []
+def test_counts_need_no_python_and_no_shuffle(spark):
+    items = spark.createDataFrame([(1, "rain")], "item_id long, text string")
+    plan = hashed_tf(items)._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan and "Exchange" not in plan

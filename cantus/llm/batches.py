@@ -52,9 +52,11 @@ def with_text_columns(
 
     ``make()`` runs once per task and returns a function from a list of texts (null as the
     empty string) to one Arrow array per field. ``keep`` names the columns of ``df`` to
-    return, all by default; only they and the text travel to Python.
+    return, all by default; only they and the text travel to Python. A new column takes the
+    place of one that has its name.
     """
-    keep = df.columns if keep is None else keep
+    new = {f.name.lower() for f in fields}
+    keep = [c for c in (df.columns if keep is None else keep) if c.lower() not in new]
     columns = [F.col(f"`{c}`") for c in keep]
     place = keep.index(text) if text in keep else len(keep)
     if place == len(keep):

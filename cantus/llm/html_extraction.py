@@ -8,8 +8,9 @@ The network is fitted on pages laid out at random from texts of the corpus, with
 adverts, forms, notices and comments in known places, so it needs no labelled pages.
 
 Defined results: null and empty pages, and pages without an article, have an empty text. Markup
-may be broken: tags left open end with the block or element around them. Equal pages get equal
-texts, and other columns have no effect.
+may be broken: elements left open end with the block or element around them, and a tag cut off by
+the end of the page is dropped. Equal pages get equal texts. Other columns have no effect; one
+named ``text`` is replaced.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ from cantus.llm.logistic import sigmoid
 from cantus.llm.word_hashes import hash_words
 
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|select)\b.*?(?:</\1\s*>|\Z)|<(/?)([a-z][a-z0-9-]*)([^>]*)>|<[!?][^>]*>",
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|select)\b.*?(?:</\1\s*>|\Z)|<(/?)([a-z][a-z0-9-]*)([^>]*)(?:>|\Z)|<[!?][^>]*(?:>|\Z)",
     re.I | re.S,
 )
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
@@ -130,8 +131,8 @@ def flip(x: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.take_along_axis(x, source[:, :, None], axis=1)
 
 
-def read_forward(x: np.ndarray, w: np.ndarray, u: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, list]:
-    """Hidden states of an LSTM after each step, and what its gradient needs."""
+def read_forward(x: np.ndarray, w: np.ndarray, u: np.ndarray, b: np.ndarray, traced: bool = False) -> tuple[np.ndarray, list]:
+    """Hidden states of an LSTM after each step and, if ``traced``, what its gradient needs."""
     z = x @ w + b
     h = c = np.zeros((len(x), HIDDEN), np.float32)
     states, trace = np.empty((*x.shape[:2], HIDDEN), np.float32), []
@@ -143,7 +144,8 @@ def read_forward(x: np.ndarray, w: np.ndarray, u: np.ndarray, b: np.ndarray) ->
         c = f * c + i * new
         h = o * np.tanh(c)
         states[:, t] = h
-        trace.append((i, f, o, new, before, c, last))
+        if traced:
+            trace.append((i, f, o, new, before, c, last))
     return states, trace
 
 
@@ -206,8 +208,8 @@ class BlockLabeller:
                 x, lengths = pad([pages[i] for i in some])
                 y, _ = pad([labels[i][:, None].astype(np.float32) for i in some])
                 back = flip(x, lengths)
-                ahead, one = read_forward(x, *self.weights[:3])
-                behind, two = read_forward(back, *self.weights[3:6])
+                ahead, one = read_forward(x, *self.weights[:3], traced=True)
+                behind, two = read_forward(back, *self.weights[3:6], traced=True)
                 states = np.concatenate([ahead, flip(behind, lengths)], axis=2)
                 real = np.arange(x.shape[1]) < lengths[:, None]
                 miss = (sigmoid(states @ self.weights[6] + self.weights[7]) - y[:, :, 0]) * real / real.sum()

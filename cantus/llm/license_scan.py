@@ -10,7 +10,7 @@ carry them, and directories are resolved once for all their files.
 Defined results: null and empty texts make no statement, null paths inherit nothing. Of several
 statements in a file the most similar counts, then the licence that comes first by name. The
 same holds for several licence files in a directory. Repeated rows stay repeated. Columns other
-than ``path`` and ``text`` are returned as they are.
+than the text are returned as they are, but for those that have the name of a result.
 """
 
 from __future__ import annotations
@@ -42,6 +42,7 @@ SIGNS = ["licen", "spdx", "hereby granted", "public domain"]
 #: Ends of a statement: a line break, or a full stop before a capital letter.
 STATEMENT_END = r"\n|(?<=[.!?])[ \t]+(?=\p{Lu})"
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|unlicense)[^/]*$"
+RESULTS = {"license", "cosine", "inherited_from"}
 TERM = r"([\p{L}\p{N}]+(?:\.\p{N}+)*)"
 
 
@@ -97,7 +98,7 @@ def scan_licenses(files: DataFrame, templates: DataFrame, path: str = "path", te
     ``cosine`` is null where the licence is inherited, all three are null where there is none.
     """
     row, own, where = (free_name(files, n) for n in ("file_row", "own", "directory"))
-    others = [c for c in files.columns if c != text]
+    others = [c for c in files.columns if c != text and c.lower() not in RESULTS]
     slim = files.select(
         F.struct(*(F.col(f"`{c}`") for c in others)).alias(row),
         F.col(f"`{path}`").alias("path"),

@@ -283,10 +283,16 @@ def lay_out(rng: np.random.Generator, texts: list[str]) -> str:
 
 
 def fit_labeller(pages: DataFrame, column: str = "html", text_pages: int = TEXT_PAGES, layouts: int = LAYOUTS) -> BlockLabeller:
-    """Fit on ``layouts`` random pages with texts of about ``text_pages`` rows of ``pages``."""
+    """Fit on ``layouts`` random pages with texts of about ``text_pages`` different rows of ``pages``.
+
+    Only the chosen rows leave the executors, copies of a page once.
+    """
     source = pages.select(F.col(f"`{column}`").alias("html")).filter("length(html) > 0")
-    chosen = source.orderBy(F.xxhash64("html")).limit(text_pages).collect()
-    texts = [t for r in chosen for t, _, _ in read_blocks(r["html"])][:20_000] or ["A text."]
+    place = F.xxhash64("html")
+    different = source.agg(F.approx_count_distinct(place)).first()[0]
+    last = int(min(1.0, text_pages / max(different, 1)) * 2**64) - 2**63 - 1
+    chosen = sorted(r["html"] for r in source.filter(place <= last).distinct().collect())
+    texts = [t for page in chosen for t, _, _ in read_blocks(page)][:20_000] or ["A text."]
     rng = np.random.default_rng(11)
     inputs, labels = [], []
     for _ in range(layouts):

@@ -165,3 +165,27 @@ def test_licences_are_read_and_inherited(spark):
     assert {r.path: (r.license, r.inherited_from) for r in found} == {
         "a/LICENSE": ("MIT", None), "a/b/x.py": ("MIT", "a"), "a/b/y.py": ("Apache-2.0", None), "c/z": (None, None), None: (None, None),
     }
+
+
+def test_results_replace_columns_of_their_name(spark, docs):
+    named = docs.withColumns({"score": F.lit("old"), "N_words": F.lit("old")})
+    found = toxicity.score_toxicity(named, toxicity.ToxicityModel(np.zeros((64, 64, 64)), {"": 0.0}, 0.0))
+    assert found.columns == [*docs.columns, "N_words", "score"]
+    assert {r.score for r in found.collect()} == {0.5}
+    assert [c.lower() for c in quality_rules.measure_quality(named).columns].count("n_words") == 1
+    files = spark.createDataFrame([("LICENSE", "Released under the MIT License.", "old")], "path string, text string, license string")
+    assert [r.license for r in license_scan.scan_licenses(files, license_scan.license_templates(spark)).collect()] == ["MIT"]
+
+
+def test_empty_tables_give_empty_results(spark, docs, scratch_dir):
+    none, folder = docs.limit(0), os.environ["TOKENIZER_DIR"]
+    assert personal_data.mask_personal_data(none).count() == 0
+    assert piece_encoding.encode_pieces(none, os.path.join(folder, piece_encoding.MODEL_FILE)).count() == 0
+    model = toxicity.fit_toxicity(none, none.selectExpr("doc_id", "1 AS toxic"))
+    assert toxicity.score_toxicity(none, model).count() == 0
+    assert language_id.fit_language_model(none).predict([""])[0] == ["und"]
+    files = none.selectExpr("source AS path", "text")
+    assert license_scan.scan_licenses(files, license_scan.license_templates(spark)).count() == 0
+    path = os.path.join(scratch_dir, "tokens")
+    token_files.write_token_files(none, os.path.join(folder, token_files.TOKENIZER_FILE), path)
+    assert token_files.read_token_files(spark, path).count() == 0

@@ -50,17 +50,18 @@ def sample_key(item_id, seed: int) -> F.Column:
     return F.md5(F.concat(F.lit(f"{seed}:"), item_id.cast("string")))
 
 
-def sample_items(items: DataFrame, n: int | None = 10_000, seed: int = 42) -> DataFrame:
+def sample_items(items: DataFrame, n: int | None = None, seed: int = 42) -> DataFrame:
     """Exactly ``min(n, rows)`` items: those with the smallest seeded MD5 keys, ties by id.
 
     The key is a pure function of seed and id, so the sample does not depend on file
-    order or partitioning. ``n=None`` keeps every item. The top-``n`` runs as a bounded
-    per-partition top-k followed by one merge, not as a full sort.
+    order or partitioning. ``n=None`` keeps every item. The top-``n`` runs over ids alone, as
+    a bounded per-partition top-k followed by one merge; texts are not moved to one task.
     """
     if n is None:
         return items
     key = sample_key(F.col("item_id"), seed)
-    return items.withColumn("_key", key).orderBy("_key", "item_id").limit(n).drop("_key")
+    chosen = items.select("item_id", key.alias("_key")).orderBy("_key", "item_id").limit(n)
+    return items.join(chosen, "item_id", "left_semi")
 
 
 def duplicate_catalog_keys(items: DataFrame) -> DataFrame:

@@ -106,11 +106,16 @@ def _pairs_from_block(
     mat_b: np.ndarray,
     allowed: np.ndarray,
     spec: SearchSpec,
+    scores: np.ndarray | None = None,
 ) -> pd.DataFrame:
-    """Pairs (row of A, row of B) that pass ``spec``; ``allowed`` masks pairs out beforehand."""
+    """Pairs (row of A, row of B) that pass ``spec``; ``allowed`` masks pairs out beforehand.
+
+    ``scores`` are those of the two blocks, if known already.
+    """
     if len(ids_a) == 0 or len(ids_b) == 0:
         return pd.DataFrame({"item_id": [], "similar_id": [], "score": []})
-    scores = _scores(mat_a, mat_b, spec)
+    if scores is None:
+        scores = _scores(mat_a, mat_b, spec)
     keep = allowed & _mask(scores, spec)
     if spec.k is not None:
         keep &= _row_topk(scores, keep, ids_b, spec)
@@ -130,6 +135,16 @@ def _pairs_from_block(
     return pd.DataFrame({"item_id": ids_a[rows], "similar_id": ids_b[cols], "score": vals})
 
 
+def _pairs_both_ways(
+    ids_a: np.ndarray, ids_b: np.ndarray, mat_a: np.ndarray, mat_b: np.ndarray, allowed: np.ndarray, spec: SearchSpec
+) -> pd.DataFrame:
+    """Pairs between two blocks in both directions, from one product of the blocks."""
+    scores = _scores(mat_a, mat_b, spec) if len(ids_a) and len(ids_b) else None
+    forward = _pairs_from_block(ids_a, ids_b, mat_a, mat_b, allowed, spec, scores)
+    backward = _pairs_from_block(ids_b, ids_a, mat_b, mat_a, allowed.T, spec, None if scores is None else scores.T)
+    return pd.concat([forward, backward], ignore_index=True)
+
+
 def _row_topk(scores: np.ndarray, keep: np.ndarray, ids_b: np.ndarray, spec: SearchSpec) -> np.ndarray:
     """Mask of each row's best ``k`` kept columns, ordered by rounded score then id.
 
@@ -234,9 +249,7 @@ def self_join(rows: DataFrame, n_rows: int, spec: SearchSpec, tile_rows: int = 1
         mat_b = _matrix(side_b, spec)
         aux_b = _aux(side_b, spec)
         allowed = _allowed(ids_a, ids_b, aux_a, aux_b, spec)
-        forward = _pairs_from_block(ids_a, ids_b, mat_a, mat_b, allowed, spec)
-        backward = _pairs_from_block(ids_b, ids_a, mat_b, mat_a, allowed.T, spec)
-        return pd.concat([forward, backward], ignore_index=True)
+        return _pairs_both_ways(ids_a, ids_b, mat_a, mat_b, allowed, spec)
 
     return replicated.groupBy("_pair").applyInPandas(run, PAIR_SCHEMA)
 
@@ -283,10 +296,7 @@ def bucketed_self_join(rows: DataFrame, spec: SearchSpec, tile_rows: int = 1000)
 
         if ta == tb:
             return _pairs_from_block(ids_a, ids_a, mat_a, mat_a, allowed(ids_a, ids_a, aux_a, aux_a), spec)
-        mask = allowed(ids_a, ids_b, aux_a, aux_b)
-        forward = _pairs_from_block(ids_a, ids_b, mat_a, mat_b, mask, spec)
-        backward = _pairs_from_block(ids_b, ids_a, mat_b, mat_a, mask.T, spec)
-        return pd.concat([forward, backward], ignore_index=True)
+        return _pairs_both_ways(ids_a, ids_b, mat_a, mat_b, allowed(ids_a, ids_b, aux_a, aux_b), spec)
 
     return replicated.groupBy("_table", "_bucket", "_pair").applyInPandas(run, PAIR_SCHEMA)
 

@@ -1,7 +1,7 @@
 """Find benchmark items that leaked into a corpus, verbatim or slightly changed.
 
-SimHash fingerprints are taken of windows sized to the items: all windows of an item, and those
-of a document at a stride that no copy of the item can fall between. The fingerprints are split
+SimHash fingerprints are taken of short windows: all windows of an item, and those of a document
+at a stride so small that the unchanged words of any copy hold a whole one. The fingerprints are split
 into one block more than the radius, so that two of them within the radius agree in a block and
 an index by block finds every such pair. Each pair is then verified by the weighted Jaccard
 similarity of five-word shingles; shingles found in many items weigh less.
@@ -40,8 +40,13 @@ MATCHES = ArrayType(
 
 
 def window_step(words: int) -> int:
-    """Stride for items of a length: windows span three strides, and any copy holds a whole one."""
-    return 1 << max(0, ((words + 1) // 4).bit_length() - 1)
+    """Stride for items of a length; windows span three strides.
+
+    A run of ``4 * step - 1`` words holds a whole window wherever the grid starts. A copy that is
+    similar enough has such a run without a change: each changed word costs five shingles, so
+    changes lie far apart in long items and close to the ends of short ones.
+    """
+    return 4 if words >= 17 else 2 if words >= 7 else 1
 
 
 def fingerprints(words: np.ndarray, step: int, every: int) -> np.ndarray:

@@ -6,6 +6,7 @@ import re
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -95,6 +96,23 @@ def test_leaked_items_are_found_and_others_left(spark, docs):
     assert decontamination.drop_contaminated(docs, items.limit(0)).count() == docs.count()
 
 
+@pytest.mark.parametrize(("length", "changes"), [(16, 0), (31, 0), (50, 1), (63, 1), (70, 1), (127, 2), (127, 3), (300, 6)])
+def test_changed_copies_are_found_wherever_they_stand(length, changes):
+    item = [f"w{i}" for i in range(length)]
+    index = decontamination.ItemIndex(pd.DataFrame({"item_id": [1], "text": [" ".join(item)]}))
+    rng, texts, expected = random.Random(length), [], []
+    for k in range(300):
+        copy, before = item.copy(), k % 37
+        for at in rng.sample(range(length), changes) if changes else [0]:
+            copy[at] = f"changed{at}"
+        same = sum(copy[i : i + 5] == item[i : i + 5] for i in range(length - 4))
+        texts.append(" ".join([*(f"x{i}" for i in range(before)), *copy, "y", "z"]))
+        near = same / (2 * (length - 4) - same)
+        expected.append([near] if near >= decontamination.LEAST_SIMILARITY else [])
+    assert any(expected)
+    assert [[m["similarity"] for m in found] for found in index.match(texts)] == [pytest.approx(e) for e in expected]
+
+
 def test_fixed_patterns_of_personal_data_equal_plain_search():
     email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
     rng = random.Random(2)

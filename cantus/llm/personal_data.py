@@ -27,7 +27,7 @@ from cantus.llm.batches import free_name, read_table, with_text_columns
 from cantus.llm.logistic import fit_logistic, sigmoid
 
 KINDS = ["email", "ip", "card", "phone"]
-LOCAL = re.compile(r"[A-Za-z0-9._%+-]+$")
+LOCAL = re.compile(r"[A-Za-z0-9._%+-]+\Z")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])([0-9]++)\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")

@@ -117,8 +117,9 @@ def test_fixed_patterns_of_personal_data_equal_plain_search():
     email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
     rng = random.Random(2)
     for _ in range(3000):
-        text = "".join(rng.choices("a1@.+- 2_", k=rng.randint(1, 30)))
+        text = "".join(rng.choices("a1@.+- 2_\n", k=rng.randint(1, 30)))
         assert list(personal_data.find_emails(text)) == [m.span() for m in email.finditer(text)]
+    assert list(personal_data.find_emails("call me\n@acme.com")) == []
     assert personal_data.find_base("x 4111 1111 1111 1111 y 10.0.0.256 +1 (555) 010-0199") == [(2, 2, 21), (35, 3, 52)]
 
 

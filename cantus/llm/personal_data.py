@@ -41,9 +41,13 @@ LOOSE_EMAIL = re.compile(
 )
 LOOSE_PHONE = re.compile(r"(?<![\w+.)-])\(?[0-9]{2,5}\)?[ ./-][0-9]{3,4}[ .-]?[0-9]{2,4}(?![\w-]|\.[0-9])")
 STRICT = {
-    "email": re.compile(r"[\w.%+-]+ ?[\[(]at[\])] ?[\w-]+( ?[\[(]dot[\])] ?|\.)[a-z]{2,}$", re.I),
+    "email": re.compile(
+        r"([\w.%+-]+ ?[\[(]at[\])] ?|\w+[._]\w[\w.%+-]* at )[\w-]+( ?[\[(]dot[\])] ?| dot |\.)[a-z]{2,}$", re.I
+    ),
     "phone": re.compile(r"\([0-9]{3}\) ?[0-9]{3}-[0-9]{4}$|0[0-9]{2,4}[ /-][0-9]{3,4} ?[0-9]{2,4}$|[0-9]{3}-[0-9]{3}-[0-9]{4}$"),
 }
+#: A plain word before the address of a site, as in "more at example.com".
+SITE = re.compile(r"[^\W\d_]+ at [\w.-]+$", re.I)
 DOMAIN_ENDS = {"com", "org", "net", "edu", "gov", "info", "io", "de", "fr", "es", "uk", "eu", "ch", "at", "it", "nl"}
 CONTACT = re.compile(r"\b(tel|phone|call|mobile|fax|cell|contact|mail|e-mail|write|reach|telefon|handy|tél|appel\w*|correo|llam\w*)\b", re.I)
 OTHER = re.compile(r"\b(order|invoice|isbn|item|page|pages|version|no|nr|id|usd|eur|year|years|total|score)\b|[#$€%]", re.I)
@@ -94,12 +98,15 @@ def votes(text: str, kind: str, start: int, end: int) -> str:
     span, before = text[start:end], text[max(0, start - 30) : start]
     digits = len(re.sub("[^0-9]", "", span))
     form = "+" if kind not in STRICT or STRICT[kind].match(span) or span[0] == "+" or "@" in span else "0"
-    if kind == "email":
+    site = kind == "email" and SITE.match(span)  # its ending is no sign of an address
+    if site:
+        listed = "0"
+    elif kind == "email":
         listed = "+" if re.split(r"\W+", span.strip(")]").lower())[-1] in DOMAIN_ENDS else "-"
     else:
         listed = "+" if 9 <= digits <= 15 else "-"
     contact = "+" if CONTACT.search(before) else "0"
-    other = "-" if OTHER.search(before[-12:]) else "0"
+    other = "-" if OTHER.search(before[-12:]) or site else "0"
     return f"{kind}{form}{listed}{contact}{other}{min(len(span) // 8, 3)}"
 
 
@@ -107,7 +114,7 @@ def find_candidates(text: str, base: list[tuple[int, int, int]]) -> list[tuple[i
     """Loose forms that don't touch a span of the fixed patterns."""
     found = []
     lowered = text.lower()
-    if any(x in lowered for x in ("[at]", "(at)", " dot ", "[dot]", "(dot)")):
+    if any(x in lowered for x in (" at ", "at]", "at)")):  # one of them is in every match
         found += [(m.start(), 0, m.end()) for m in LOOSE_EMAIL.finditer(text)]
     if re.search("[0-9]", text):
         found += [(m.start(), 3, m.end()) for m in LOOSE_PHONE.finditer(text)]

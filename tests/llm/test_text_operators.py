@@ -123,6 +123,14 @@ def test_fixed_patterns_of_personal_data_equal_plain_search():
     assert personal_data.find_base("x 4111 1111 1111 1111 y 10.0.0.256 +1 (555) 010-0199") == [(2, 2, 21), (35, 3, 52)]
 
 
+def test_disguised_addresses_are_found_without_other_signs(spark):
+    texts = ["ask anna.berg at example.com today", "ask anna.berg[at)example.com today", "ask anna.berg (at] example.com today", "more at example.com today"]
+    assert [len(personal_data.find_candidates(t, [])) for t in texts] == [1, 1, 1, 1]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    masked = [r.text for r in personal_data.mask_personal_data(docs).collect()]
+    assert masked == ["ask <EMAIL> today"] * 3 + [texts[3]]
+
+
 def test_masking_keeps_nulls_and_columns(docs):
     masked = personal_data.mask_personal_data(docs.withColumn("text", F.concat("text", F.lit(" a.b@c.org"))))
     assert masked.columns == docs.columns

@@ -51,6 +51,8 @@ REMEMBERED_WORDS = 300_000
 LABELLED_ROWS = 20_000
 #: Documents that must hold a feature before it can speak for toxicity.
 LEAST_SEEN = 3
+#: How many times more often than in clean documents it must occur in toxic ones.
+LEAST_LIFT = 4.0
 
 
 def letter_class(code: int) -> int:
@@ -144,6 +146,15 @@ class ToxicityModel:
         return sigmoid(np.array([self.intercept + sum(self.weights[f] for f in sorted(self.features(t))) for t in texts]))
 
 
+def can_speak(yes, no, toxic, clean):
+    """Whether a feature occurs clearly more often in toxic documents than in clean ones.
+
+    ``yes`` and ``no`` count the toxic and clean documents that hold it, as arrays or columns;
+    ``toxic`` and ``clean`` count all of them.
+    """
+    return (yes >= LEAST_SEEN) & ((yes + 0.1) * clean > LEAST_LIFT * (no + 0.5) * toxic)
+
+
 def fit_weights(found: pd.DataFrame, toxic: np.ndarray) -> tuple[dict[str, float], float]:
     """Logistic regression over features that occur clearly more often in toxic documents.
 
@@ -157,8 +168,7 @@ def fit_weights(found: pd.DataFrame, toxic: np.ndarray) -> tuple[dict[str, float
     own = found["row"].to_numpy()
     yes = np.bincount(feature, toxic[own], minlength=len(names))
     no = np.bincount(feature, 1 - toxic[own], minlength=len(names))
-    lift = (yes + 0.1) / toxic.sum() / ((no + 0.5) / (1 - toxic).sum())
-    chosen = np.flatnonzero((yes >= LEAST_SEEN) & (lift > 4))
+    chosen = np.flatnonzero(can_speak(yes, no, toxic.sum(), (1 - toxic).sum()))
     new = np.full(len(names), -1)
     new[chosen] = np.arange(len(chosen))
     use = new[feature] >= 0
@@ -189,17 +199,18 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS)
     chosen = docs.select("doc_id", "text").join(sample, "doc_id").select("toxic", "text").dropDuplicates()
     drawn = chosen.mapInArrow(run, "toxic int, features array<string>")
     numbered = drawn.withColumn("row", F.monotonically_increasing_id())
-    # Features seen in too few toxic documents can't be chosen, so they stay on the executors.
     numbered = cut_lineage(numbered)
-    single = numbered.select("row", "toxic", F.explode("features").alias("feature"))
-    telling = single.groupBy("feature").agg(F.sum("toxic").alias("yes"), F.count("*").alias("all"))
-    telling = telling.filter((F.col("yes") >= LEAST_SEEN) & (F.col("yes") * 3 > F.col("all"))).select("feature")
-    found = single.join(telling, "feature").select("row", "feature").toPandas()
     truth = numbered.select("row", "toxic").toPandas().sort_values("row")
+    toxic = truth["toxic"].clip(0, 1).to_numpy(float)
+    # Features that can't be chosen stay on the executors.
+    single = numbered.select("row", (F.col("toxic") > 0).cast("int").alias("yes"), F.explode("features").alias("feature"))
+    counts = single.groupBy("feature").agg(F.sum("yes").alias("yes"), F.sum(1 - F.col("yes")).alias("no"))
+    telling = counts.filter(can_speak(F.col("yes"), F.col("no"), float(toxic.sum()), float((1 - toxic).sum()))).select("feature")
+    found = single.join(telling, "feature").select("row", "feature").toPandas()
     place = pd.Series(np.arange(len(truth)), index=truth["row"])
     found["row"] = place.reindex(found["row"]).to_numpy() if len(found) else np.zeros(0, int)
     found = found.sort_values(["row", "feature"])
-    weights, intercept = fit_weights(found, truth["toxic"].clip(0, 1).to_numpy(float))
+    weights, intercept = fit_weights(found, toxic)
     return ToxicityModel(characters, weights or {"": 0.0}, intercept)
 
 

@@ -178,6 +178,12 @@ def test_disguised_insults_raise_the_score(spark):
     assert clean < 0.5 < min(bad, leet, spaced)
 
 
+def test_telling_words_count_at_a_small_share_of_toxic_texts(spark):
+    rows = [(i, " ".join(words(20, i)) + (" grobble" if i % 12 == 0 else ""), int(i % 48 == 0)) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")  # 13 of 50 texts with the word are toxic
+    assert "=grobble" in toxicity.fit_toxicity(docs, docs).weights
+
+
 def test_language_and_unknown(spark):
     english, german = "the and that with this from", "der und nicht mit eine auf"
     rows = [(i, " ".join(words(30, i, (german if i % 2 else english).split())), "de" if i % 2 else "en") for i in range(80)]

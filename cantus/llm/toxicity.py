@@ -3,7 +3,8 @@
 A disguised word (``1d10t``, ``i d i o t``, ``idiooot``) is a noisy form of a plain one. Each
 symbol of it may stand for itself, for a letter it resembles, for a repetition or for filling;
 a Viterbi search over these readings finds the most likely plain word under a character
-trigram model of the whole corpus. The document is then scored from its restored words by
+trigram model of the whole corpus. In a run of single letters it also finds the word breaks,
+helped by the words that speak for toxicity. The document is then scored from its restored words by
 logistic regression on word and word-start features.
 
 Defined results: null and empty texts get the score of a document without telling words. Rows
@@ -37,13 +38,16 @@ LOOKALIKES = {
 FILLING = set(".-_*~'^ ")
 #: Log-probabilities of the ways in which a symbol can be noise.
 SWAPPED, REPEATED, FILLED = -1.0, -1.0, -0.5
+#: Log-probability that the next word of a run of single letters is a certain telling one.
+TELLING = -8.0
 #: Character classes of the trigram model: 0 is the word edge, a to z follow, other letters share the rest.
 CLASSES = 64
 #: A disguised word: look-alikes or filling between letters, or a letter three times in a row.
 DISGUISED = re.compile(r"[^\W\d_][^\w\s]*[0-9@$!|+(€.\-_*~^]+[^\W\d_]|^[0-9@$!|+(€]+[^\W\d_]{2}|[^\W\d_]{2}[0-9@$|+€]|([^\W\d_])\1\1")
 #: Single letters with a space or filling between them.
-SPACED = re.compile(r"(?<!\S)(?:[^\W_][ .\-_*]{1,3}){3,}[^\W_](?![^\s.,!?])")
-LONGEST = 40
+SPACED = re.compile(r"(?<!\S)(?:[^\W_][ .\-_*]{1,3})+[^\W_](?![^\s.,!?])")
+#: A character more than three times in a row.
+STRETCHED = re.compile(r"(.)\1{3,}")
 EDGES = ".,;:!?\"'()[]{}%#*&$|<>"
 STARTS = (4, 5, 6)
 REMEMBERED_WORDS = 300_000
@@ -92,24 +96,44 @@ def fit_characters(docs: DataFrame) -> np.ndarray:
     return np.log(table / table.sum(axis=1, keepdims=True)).reshape(CLASSES, CLASSES, CLASSES)
 
 
-def restore(word: str, model: np.ndarray) -> str:
-    """The most likely plain word behind a disguised one."""
-    paths = {(0, 0): (0.0, "")}  # last two classes: score and letters so far
-    for c in word.lower()[:LONGEST]:
+def restore(word: str, model: np.ndarray, telling: dict[str, bool] | None = None) -> str:
+    """The most likely plain word behind a disguised one.
+
+    With ``telling``, the starts of telling words and whether each is a whole one, filling may
+    also be a word break, and the result may be several words.
+    """
+    paths = {(0, 0): (0.0, None)}  # last two classes, or start of a telling word: score and linked letters so far
+    for c in word.lower():
         kind = letter_class(ord(c))
         readings = [(c, 0.0)] if kind else [(x, SWAPPED) for x in LOOKALIKES.get(c, "")]
-        after: dict[tuple[int, int], tuple[float, str]] = {}
-        for (a, b), (score, letters) in paths.items():
-            steps = [((b, k := letter_class(ord(x))), score + cost + model[a, b, k], letters + x) for x, cost in readings]
-            if letters and any(x == letters[-1] for x, _ in readings):
-                steps.append(((a, b), score + REPEATED, letters))
+        after: dict[tuple[int, int] | str, tuple[float, tuple | None]] = {}
+        for state, (score, letters) in paths.items():
+            if isinstance(state, str):
+                steps = [(state + x, score + cost, (x, letters)) for x, cost in readings if state + x in telling]
+                ended = (letter_class(ord(state[-1])), 0), score if telling[state] else -np.inf
+            else:
+                a, b = state
+                steps = [((b, k := letter_class(ord(x))), score + cost + model[a, b, k], (x, letters)) for x, cost in readings]
+                if telling and not b:
+                    steps += [(x, score + cost + TELLING, (x, letters)) for x, cost in readings if x in telling]
+                ended = (b, 0), score + model[a, b, 0]
+            if letters and any(x == letters[0] for x, _ in readings):
+                steps.append((state, score + REPEATED, letters))
+            at_break = letters is not None and letters[0] == " "
             if c in FILLING or not readings:
-                steps.append(((a, b), score + FILLED, letters))
+                steps.append((state, score + (0.0 if at_break else FILLED), letters))
+            if telling is not None and c in FILLING and letters and not at_break:
+                steps.append((ended[0], ended[1] + FILLED, (" ", letters)))
             for key, value, text in steps:
                 if key not in after or value > after[key][0]:
                     after[key] = (value, text)
         paths = after
-    return max(((s + model[a, b, 0], t) for (a, b), (s, t) in paths.items()), default=(0.0, ""))[1]
+    ends = [(s + (model[k[0], k[1], 0] if isinstance(k, tuple) else 0.0 if telling[k] else -np.inf), t) for k, (s, t) in paths.items()]
+    letters, plain = max(ends, key=lambda end: end[0])[1], []
+    while letters:
+        plain.append(letters[0])
+        letters = letters[1]
+    return "".join(reversed(plain))
 
 
 @dataclass
@@ -120,12 +144,17 @@ class ToxicityModel:
     weights: dict[str, float]
     intercept: float
     known: dict[str, tuple[str, ...]] = field(default_factory=dict)
+    telling: dict[str, bool] = field(init=False)
+
+    def __post_init__(self) -> None:
+        words = {f[1:] for f, w in self.weights.items() if f[:1] == "=" and w > 0 and f[1:].isalpha()}
+        self.telling = {w[:n]: w[:n] in words for w in words for n in range(1, len(w) + 1)}
 
     def features_of(self, word: str) -> tuple[str, ...]:
         """The word, its restored form and their starts, as far as the model weighs them."""
         plain = {word.strip(EDGES)}
-        bare = word.rstrip(EDGES)
-        if DISGUISED.search(bare) and len(bare) <= LONGEST:
+        bare = STRETCHED.sub(r"\1\1\1", word.rstrip(EDGES))
+        if DISGUISED.search(bare):
             plain |= {restore(bare, self.characters), restore(bare.lstrip(EDGES), self.characters)}
         found = {f for w in plain if w for f in (f"={w}", *(f"^{w[:n]}" for n in STARTS if len(w) >= n))}
         return tuple(f for f in found if f in self.weights) if self.weights else tuple(found)
@@ -134,7 +163,8 @@ class ToxicityModel:
         """Features of a whole text."""
         text = text.lower()
         words = set(text.split())
-        words |= {re.sub(r"[ .\-_*]", "", m[0]) for m in SPACED.finditer(text)}
+        for run in {m[0] for m in SPACED.finditer(text)}:
+            words |= {re.sub(r"[ .\-_*]", "", run), *restore(run, self.characters, self.telling).split()}
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
         for w in [w for w in words if w not in self.known]:

@@ -174,8 +174,14 @@ def test_disguised_insults_raise_the_score(spark):
     rows = [(i, t + (" you idiot" if i % 4 == 0 else "")) for i, t in enumerate(plain)]
     docs = spark.createDataFrame([*rows, (999, None)], "doc_id long, text string")
     model = toxicity.fit_toxicity(docs, docs.select("doc_id", (F.col("text").contains("idiot")).cast("int").alias("toxic")))
-    clean, bad, leet, spaced = model.score([plain[1], plain[1] + " idiot", plain[1] + " 1d10t", plain[1] + " i d i o t"])
-    assert clean < 0.5 < min(bad, leet, spaced)
+    disguised = ["idiot", "1d10t", "i d i o t", "y o u i d i o t", "y o u 1 d 1 o t", "y o u  i-d-i-o-t", "idi" + "o" * 90 + "t"]
+    clean, *bad = model.score([plain[1], *(f"{plain[1]} {d}" for d in disguised)])
+    assert clean < 0.5 < min(bad)
+
+
+def test_short_spaced_words_are_read():
+    model = toxicity.ToxicityModel(np.full((64, 64, 64), -4.0), {"=bad": 1.0}, 0.0)
+    assert model.features("so b a d") == model.features("so b a d x y") == {"=bad"}
 
 
 def test_telling_words_count_at_a_small_share_of_toxic_texts(spark):

@@ -20,7 +20,30 @@ from pyspark.sql import functions as F
 
 from cantus.llm.batches import free_name
 
-#: Usual one-sentence statements of common licences.
+GNU_HEADER = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by "
+    "the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+)
+#: GNU licences: identifier, name, version and date.
+GNU = [
+    ("GPL-3.0", "General Public License", "3", "29 June 2007"),
+    ("GPL-2.0", "General Public License", "2", "June 1991"),
+    ("LGPL-3.0", "Lesser General Public License", "3", "29 June 2007"),
+    ("LGPL-2.1", "Lesser General Public License", "2.1", "February 1999"),
+    ("AGPL-3.0", "Affero General Public License", "3", "19 November 2007"),
+]
+BSD_2 = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+    "conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+    "following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and "
+    "the following disclaimer in the documentation and/or other materials provided with the distribution."
+)
+BSD_3 = BSD_2 + (
+    " 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+    "derived from this software without specific prior written permission."
+)
+NAMED = ["Apache-2.0", "MIT", "BSD-2-Clause", "BSD-3-Clause", "MPL-2.0", "ISC", "Unlicense", "CC-BY-4.0", "CC-BY-SA-4.0", "CC-BY-NC-4.0", "CC0-1.0"]
+#: Usual statements of common licences: single sentences, standard headers, titles and grants of licence texts, SPDX lines.
 TEMPLATES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("MIT", "Released under the MIT License."),
@@ -35,12 +58,37 @@ TEMPLATES = [
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC0-1.0", "Dedicated to the public domain under CC0 1.0."),
+    ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.'),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"),
+    ("MIT", "MIT License"),
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation "
+     'files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, '
+     "merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished "
+     "to do so, subject to the following conditions:"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+     "provided that the above copyright notice and this permission notice appear in all copies."),
+    ("BSD-2-Clause", BSD_2),
+    ("BSD-3-Clause", BSD_3),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("CC-BY-4.0", "Creative Commons Attribution 4.0 International Public License"),
+    ("CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike 4.0 International Public License"),
+    ("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0 International Public License"),
+    *((short, GNU_HEADER.format(name, version)) for short, name, version, _ in GNU),
+    *((short, f"GNU {name} Version {version}, {date}") for short, name, version, date in GNU),
+    *((short, f"SPDX-License-Identifier: {short}{kind}") for short, *_ in GNU for kind in ("", "-only", "-or-later")),
+    *((short, f"SPDX-License-Identifier: {short}") for short in NAMED),
 ]
 #: Least cosine at which a statement counts as a licence.
 LEAST_COSINE = 0.75
-SIGNS = ["licen", "spdx", "hereby granted", "public domain"]
+SIGNS = ["licen", "spdx", "hereby granted", "public domain", "redistribution and use"]
 #: Ends of a statement: a line break, or a full stop before a capital letter.
 STATEMENT_END = r"\n|(?<=[.!?])[ \t]+(?=\p{Lu})"
+#: A line break inside a statement, with the comment marks of the next line.
+WRAP = r"(?<![.!?\s])[ \t]*\r?\n[ \t]*[#*/;%!-]*[ \t]*(?=[\p{L}\p{N}(\"'<])"
+#: Conditions that only tell the licence as a whole.
+CONDITIONS = r"(?is)(redistribution and use in source.*?)(?=this software is provided|\z)"
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|unlicense)[^/]*$"
 RESULTS = {"license", "cosine", "inherited_from"}
 TERM = r"([\p{L}\p{N}]+(?:\.\p{N}+)*)"
@@ -59,6 +107,12 @@ def _speaks_of_licences(text: Column) -> Column:
     return found
 
 
+def _statements(text: Column) -> Column:
+    """What a text says of licences: single lines, sentences over several lines, and whole lists of conditions."""
+    parts = F.concat(F.split(text, STATEMENT_END), F.split(F.regexp_replace(text, WRAP, " "), STATEMENT_END))
+    return F.array_distinct(F.concat(F.filter(parts, _speaks_of_licences), F.regexp_extract_all(text, F.lit(CONDITIONS))))
+
+
 def match_statements(statements: DataFrame, templates: DataFrame) -> DataFrame:
     """The best template of each distinct ``statement`` and its cosine, where that is high enough."""
     texts = statements.select("statement", F.lit(None).cast("string").alias("license")).distinct().unionByName(templates.distinct())
@@ -102,8 +156,8 @@ def scan_licenses(files: DataFrame, templates: DataFrame, path: str = "path", te
     slim = files.select(
         F.struct(*(F.col(f"`{c}`") for c in others)).alias(row),
         F.col(f"`{path}`").alias("path"),
-        F.when(_speaks_of_licences(F.col(f"`{text}`")), F.split(F.col(f"`{text}`"), STATEMENT_END)).alias("parts"),
-    ).select(row, "path", F.array_distinct(F.filter("parts", _speaks_of_licences)).alias("statements"))
+        F.when(_speaks_of_licences(F.col(f"`{text}`")), _statements(F.col(f"`{text}`"))).alias("statements"),
+    )
     spoken = slim.filter(F.size("statements") > 0).select("path", F.explode("statements").alias("statement"))
     matched = match_statements(spoken.select("statement"), templates)
     best = F.min(F.struct((-F.col("cosine")).alias("far"), "license"))

@@ -206,6 +206,56 @@ def test_licences_are_read_and_inherited(spark):
     }
 
 
+def test_usual_headers_and_licence_texts_are_read(spark):
+    gpl = """/* tool.c
+ *
+ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version.
+ *
+ * You should have received a copy of the GNU General Public License
+ * along with this program.  If not, see <https://www.gnu.org/licenses/>.
+ */
+int main() {}"""
+    mpl = """# This Source Code Form is subject to the terms of the Mozilla Public
+# License, v. 2.0. If a copy of the MPL was not distributed with this
+# file, You can obtain one at https://mozilla.org/MPL/2.0/.
+import os"""
+    apache = """// Copyright 2020 Some Authors
+// Licensed under the Apache License, Version 2.0 (the "License");
+// you may not use this file except in compliance with the License.
+// You may obtain a copy of the License at"""
+    bsd = """Copyright (c) 2020, Some Authors
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+    third = """
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+    end = '\nTHIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"'
+    expected = {
+        "GPL-3.0": gpl, "GPL-2.0": gpl.replace("version 3", "version 2"), "LGPL-3.0": gpl.replace("GNU General", "GNU Lesser General"),
+        "MPL-2.0": mpl, "Apache-2.0": apache, "BSD-2-Clause": bsd + end, "BSD-3-Clause": bsd + third + end,
+        "MIT": "// SPDX-License-Identifier: MIT\n#include <x.h>", "AGPL-3.0": "# SPDX-License-Identifier: AGPL-3.0-or-later\nimport os",
+        "LGPL-2.1": "        GNU LESSER GENERAL PUBLIC LICENSE\n          Version 2.1, February 1999\n\n Everyone is permitted",
+        None: "# SPDX-License-Identifier: Zlib\nimport os",
+    }
+    files = spark.createDataFrame([(f"{k}/x", t) for k, t in expected.items()], "path string, text string")
+    found = {r.path: r.license for r in license_scan.scan_licenses(files, license_scan.license_templates(spark)).collect()}
+    assert found == {f"{k}/x": k for k in expected}
+
+
 def test_results_replace_columns_of_their_name(spark, docs):
     named = docs.withColumns({"score": F.lit("old"), "N_words": F.lit("old")})
     found = toxicity.score_toxicity(named, toxicity.ToxicityModel(np.zeros((64, 64, 64)), {"": 0.0}, 0.0))

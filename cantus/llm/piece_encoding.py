@@ -140,7 +140,11 @@ class PieceCodec:
     def _encode_aligned(self, text: str) -> tuple[bytes, bytes]:
         ids = self.model.encode(text)
         normal, sources = self.normalize(text)
-        source_of_byte = np.repeat(np.array(sources, dtype=np.int32), [len(c.encode()) for c in normal])
+        raw, by_byte = text.encode(), []
+        for c, end in zip(normal, sources, strict=True):
+            width = len(c.encode())  # the bytes of an unchanged character end one after the other
+            by_byte += range(end - width + 1, end + 1) if raw[max(end - width, 0) : end] == c.encode() else [end] * width
+        source_of_byte = np.array(by_byte, dtype=np.int32)
         pieces = self.model.encode(text, out_type=str)
         width = [1 if self.model.is_byte(i) else len(p.encode()) for i, p in zip(ids, pieces, strict=True)]
         last = np.cumsum(np.array(width, dtype=np.int64)) - 1

@@ -148,6 +148,12 @@ def test_pieces_equal_the_library_and_cover_the_text():
     assert codec.decode(list(packed)) == [codec.model.decode(codec.model.encode(t)) for t in texts]
 
 
+def test_piece_ends_do_not_depend_on_other_texts():
+    codec = piece_encoding.PieceCodec(os.path.join(os.environ["TOKENIZER_DIR"], piece_encoding.MODEL_FILE))
+    for text in ["①é 😀", "  a  b ", "Grüße, 東京\n\tx", ""]:
+        assert [p[0] for p in codec.encode([text])] == [p[0] for p in codec.encode([text, "x▁y"])]
+
+
 def test_character_map_gives_the_longest_replacement():
     sentencepiece = pytest.importorskip("sentencepiece")
     proto = sentencepiece.SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_model_proto()

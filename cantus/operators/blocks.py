@@ -16,6 +16,7 @@ Vectors arrive either dense (``vector: array<float|double>``) or sparse (``idx:
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -23,6 +24,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Partitions that the groups of a search are dealt over at most.
+MAX_PARTITIONS = 20_000
 PAIR_SCHEMA = "item_id long, similar_id long, score double"
 
 
@@ -118,7 +121,7 @@ def _pairs_from_block(
         scores = _scores(mat_a, mat_b, spec)
     keep = allowed & _mask(scores, spec)
     if spec.k is not None:
-        keep &= _row_topk(scores, keep, ids_b, spec)
+        keep &= _near_best(scores, keep, spec)
     rows, cols = np.nonzero(keep)
     vals = scores[rows, cols]
     if spec.metric == "euclidean":
@@ -126,12 +129,9 @@ def _pairs_from_block(
         if spec.max_distance is not None:
             ok = vals < spec.max_distance
             rows, cols, vals = rows[ok], cols[ok], vals[ok]
-        if spec.k is not None and len(rows):
-            order = np.lexsort((ids_b[cols], np.round(vals, 6), rows))
-            rows, cols, vals = rows[order], cols[order], vals[order]
-            starts = np.flatnonzero(np.diff(rows, prepend=-1))
-            place = np.arange(len(rows)) - np.repeat(starts, np.diff(np.append(starts, len(rows))))
-            rows, cols, vals = rows[place < spec.k], cols[place < spec.k], vals[place < spec.k]
+    if spec.k is not None:
+        best = best_of_rows(rows, ids_b[cols], -vals if spec.metric == "cosine" else vals, spec.k)
+        rows, cols, vals = rows[best], cols[best], vals[best]
     return pd.DataFrame({"item_id": ids_a[rows], "similar_id": ids_b[cols], "score": vals})
 
 
@@ -145,33 +145,20 @@ def _pairs_both_ways(
     return pd.concat([forward, backward], ignore_index=True)
 
 
-def _row_topk(scores: np.ndarray, keep: np.ndarray, ids_b: np.ndarray, spec: SearchSpec) -> np.ndarray:
-    """Mask of each row's best ``k`` kept columns, ordered by rounded score then id.
-
-    A small slack keeps candidates whose rounded score may change once recomputed; the
-    final ranking is redone over the merged results.
-    """
-    k = spec.k
-    n_a, n_b = scores.shape
-    if n_b <= k:
+def _near_best(scores: np.ndarray, keep: np.ndarray, spec: SearchSpec) -> np.ndarray:
+    """Mask of the kept columns that may be among each row's best ``k`` once scores are rounded."""
+    if scores.shape[1] <= spec.k:
         return keep
-    rounded = np.round(scores, 6)
-    if spec.metric == "cosine":
-        primary = np.where(keep, -rounded, np.inf)
-    else:
-        primary = np.where(keep, rounded, np.inf)
-    order_b = np.argsort(ids_b, kind="stable")
-    by_id = primary[:, order_b]
-    ranked = np.argsort(by_id, axis=1, kind="stable")
-    if spec.metric == "euclidean":
-        chosen = by_id <= np.take_along_axis(by_id, ranked[:, k - 1 : k], axis=1) + 2e-6
-    else:
-        chosen = np.zeros_like(keep)
-        np.put_along_axis(chosen, ranked[:, :k], True, axis=1)
-    chosen &= np.isfinite(by_id)
-    out = np.zeros_like(keep)
-    out[:, order_b] = chosen
-    return out
+    costs = np.where(keep, -scores if spec.metric == "cosine" else scores, np.inf)
+    return costs <= np.partition(costs, spec.k - 1, axis=1)[:, spec.k - 1 : spec.k] + 2e-6
+
+
+def best_of_rows(rows: np.ndarray, ids: np.ndarray, costs: np.ndarray, k: int) -> np.ndarray:
+    """Places of each row's ``k`` pairs of least cost, rounded to 6 places, ties by id."""
+    order = np.lexsort((ids, np.round(costs, 6), rows))
+    starts = np.flatnonzero(np.diff(rows[order], prepend=-1))
+    place = np.arange(len(rows)) - np.repeat(starts, np.diff(np.append(starts, len(rows))))
+    return order[place < k]
 
 
 def _buckets_shared(ba: np.ndarray, bb: np.ndarray) -> np.ndarray:
@@ -214,6 +201,11 @@ def _payload_cols(df: DataFrame, spec: SearchSpec) -> list[str]:
     return cols
 
 
+def deal_groups(rows: DataFrame, n_groups: int) -> DataFrame:
+    """Spread rows by ``_group``, numbered from 0, so that every task gets equally many groups."""
+    return rows.withColumn("_group", F.col("_group").cast("int")).repartitionById(min(n_groups, MAX_PARTITIONS), "_group")
+
+
 def self_join(rows: DataFrame, n_rows: int, spec: SearchSpec, tile_rows: int = 1000) -> DataFrame:
     """All ordered pairs of different rows of ``rows`` that pass ``spec``: ``item_id, similar_id, score``.
 
@@ -225,18 +217,21 @@ def self_join(rows: DataFrame, n_rows: int, spec: SearchSpec, tile_rows: int = 1
     cols = _payload_cols(rows, spec)
     tile = F.pmod(F.xxhash64("item_id"), F.lit(n_tiles))
     others = F.sequence(F.lit(0).cast("long"), F.lit(n_tiles - 1).cast("long"))
-    pair_ids = F.transform(
-        others, lambda u: F.least(F.col("_tile"), u) * n_tiles + F.greatest(F.col("_tile"), u)
-    )
+
+    def number(u: F.Column) -> F.Column:
+        first, last = F.least(F.col("_tile"), u), F.greatest(F.col("_tile"), u)
+        return (last * (last + 1) / 2 + first).cast("long")
+
     replicated = (
         rows.select(*cols)
         .withColumn("_tile", tile)
-        .withColumn("_pair", F.explode(F.array_distinct(pair_ids)))
+        .withColumn("_group", F.explode(F.array_distinct(F.transform(others, number))))
     )
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pair = int(pdf["_pair"].iloc[0])
-        ta, tb = divmod(pair, n_tiles)
+        group = int(pdf["_group"].iloc[0])
+        tb = (math.isqrt(8 * group + 1) - 1) // 2
+        ta = group - tb * (tb + 1) // 2
         side_a = pdf[pdf["_tile"] == ta].reset_index(drop=True)
         ids_a = side_a["item_id"].to_numpy(dtype=np.int64)
         mat_a = _matrix(side_a, spec)
@@ -251,7 +246,8 @@ def self_join(rows: DataFrame, n_rows: int, spec: SearchSpec, tile_rows: int = 1
         allowed = _allowed(ids_a, ids_b, aux_a, aux_b, spec)
         return _pairs_both_ways(ids_a, ids_b, mat_a, mat_b, allowed, spec)
 
-    return replicated.groupBy("_pair").applyInPandas(run, PAIR_SCHEMA)
+    groups = deal_groups(replicated, n_tiles * (n_tiles + 1) // 2)
+    return groups.groupBy("_group").applyInPandas(run, PAIR_SCHEMA)
 
 
 def bucketed_self_join(rows: DataFrame, spec: SearchSpec, tile_rows: int = 1000) -> DataFrame:
@@ -301,12 +297,15 @@ def bucketed_self_join(rows: DataFrame, spec: SearchSpec, tile_rows: int = 1000)
     return replicated.groupBy("_table", "_bucket", "_pair").applyInPandas(run, PAIR_SCHEMA)
 
 
-def lsh_self_join(rows: DataFrame, spec: SearchSpec, tile_rows: int = 1000) -> DataFrame:
+def lsh_self_join(
+    rows: DataFrame, spec: SearchSpec, tile_rows: int = 1000, compare_all: Callable[[DataFrame, int, SearchSpec], DataFrame] | None = None
+) -> DataFrame:
     """LSH self-join choosing the cheaper of two plans with identical results.
 
     The bucket sizes (one small aggregate) give the work of scoring bucket by bucket,
     the sum of squared bucket sizes over all tables. When wide buckets make that larger
-    than scoring every pair once, the tile grid with a shared-bucket mask is used instead.
+    than scoring every pair once, a search among all rows with a shared-bucket mask is used
+    instead: ``compare_all``, by default the tile grid.
     """
     sizes = rows.select(F.posexplode("buckets").alias("_table", "_bucket")).groupBy("_table", "_bucket").count()
     stats = sizes.agg(F.sum(F.col("count") * F.col("count")).alias("work"), F.sum("count").alias("rows")).collect()[0]
@@ -315,7 +314,8 @@ def lsh_self_join(rows: DataFrame, spec: SearchSpec, tile_rows: int = 1000) -> D
     bucket_work = float(stats["work"] or 0)
     if bucket_work <= n_rows * float(n_rows) / 2:
         return bucketed_self_join(rows, spec, tile_rows)
-    return self_join(rows, n_rows, replace(spec, shared_bucket=True), tile_rows)
+    masked = replace(spec, shared_bucket=True)
+    return compare_all(rows, n_rows, masked) if compare_all else self_join(rows, n_rows, masked, tile_rows)
 
 
 def cross_join(
@@ -333,7 +333,7 @@ def cross_join(
         queries.select(*cols)
         .withColumn("_side", F.lit(0))
         .withColumn("_tile", F.pmod(F.xxhash64("item_id"), F.lit(q_tiles)))
-        .withColumn("_pair", F.explode(F.sequence(F.col("_tile") * c_tiles, F.col("_tile") * c_tiles + c_tiles - 1)))
+        .withColumn("_group", F.explode(F.sequence(F.col("_tile") * c_tiles, F.col("_tile") * c_tiles + c_tiles - 1)))
     )
     c_tile = F.pmod(F.xxhash64("item_id"), F.lit(c_tiles))
     c = (
@@ -341,7 +341,7 @@ def cross_join(
         .withColumn("_side", F.lit(1))
         .withColumn("_tile", c_tile)
         .withColumn(
-            "_pair",
+            "_group",
             F.explode(F.transform(F.sequence(F.lit(0).cast("long"), F.lit(q_tiles - 1).cast("long")), lambda qt: qt * c_tiles + F.col("_tile"))),
         )
     )
@@ -357,7 +357,7 @@ def cross_join(
         allowed = _allowed(ids_a, ids_b, aux_a, aux_b, spec)
         return _pairs_from_block(ids_a, ids_b, _matrix(side_a, spec), _matrix(side_b, spec), allowed, spec)
 
-    return q.unionByName(c).groupBy("_pair").applyInPandas(run, PAIR_SCHEMA)
+    return deal_groups(q.unionByName(c), q_tiles * c_tiles).groupBy("_group").applyInPandas(run, PAIR_SCHEMA)
 
 
 def rank_pairs(pairs: DataFrame, k: int, descending: bool, key: str = "item_id") -> DataFrame:

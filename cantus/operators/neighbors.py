@@ -4,7 +4,8 @@
 * vocabulary TF-IDF (flow B, sparse): cosine above 0.395;
 * latent vectors (dense float): Euclidean distance below 1.1, from the differences.
 
-Zero vectors take no part in any search. Pair scoring runs in the tile engine of
+Zero vectors take no part in any search. Sparse vectors are searched by inverted lists
+(:mod:`cantus.operators.inverted`), dense ones in the tile engine of
 :mod:`cantus.operators.blocks`; ranking is one window per item over at most ``k`` rows
 per tile.
 """
@@ -15,7 +16,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cantus.config import cut_lineage
 from cantus.operators.blocks import SearchSpec, cross_join, lsh_self_join, rank_pairs, self_join, sparse_rows
+from cantus.operators.inverted import search_among
 from cantus.operators.lsh import BUCKET_LENGTH, bucket_arrays, dense_bucket_array, sparse_buckets
 
 #: Distance bound of the neighbour lists: unit vectors closer than 1.1 (cosine above 0.395).
@@ -86,20 +89,19 @@ def sparse_neighbors(
     k: int = TOP_K,
     max_distance: float = MAX_DISTANCE,
     buckets: DataFrame | None = None,
-    tile_rows: int = 1000,
 ) -> DataFrame:
     """``item_id, similar_id, distance, rank`` over sparse unit vectors in long form.
 
     ``distance = sqrt(2 - 2 cosine)``. With ``buckets`` (``item_id, buckets``) only pairs
-    sharing a bucket are considered, which is the LSH join; it scores only rows that
-    share a bucket, tile by tile within each bucket.
+    sharing a bucket are considered, which is the LSH join.
     """
     rows = sparse_rows(postings, feature)
+    rows = cut_lineage(rows if buckets is None else rows.join(buckets, "item_id"))
     spec = SearchSpec(metric="unit_distance", max_distance=max_distance, k=k, dim=dim)
     if buckets is not None:
-        pairs = lsh_self_join(rows.join(buckets, "item_id"), spec, tile_rows)
+        pairs = lsh_self_join(rows, spec, compare_all=search_among)
     else:
-        pairs = self_join(rows, rows.count(), spec, tile_rows)
+        pairs = search_among(rows, rows.count(), spec)
     ranked = rank_pairs(pairs, k, descending=False)
     return ranked.select("item_id", "similar_id", F.col("score").alias("distance"), "rank")
 
@@ -110,12 +112,12 @@ def lsh_sparse_buckets(postings: DataFrame, feature: str, dirs: np.ndarray, buck
 
 
 def sparse_cosine_top(
-    postings: DataFrame, feature: str, dim: int, k: int = TOP_K, min_cosine: float = MIN_COSINE, tile_rows: int = 1000
+    postings: DataFrame, feature: str, dim: int, k: int = TOP_K, min_cosine: float = MIN_COSINE
 ) -> DataFrame:
     """``item_id, similar_id, cosine, rank``: each item's ``k`` most similar items with cosine above ``min_cosine``."""
-    rows = sparse_rows(postings, feature)
+    rows = cut_lineage(sparse_rows(postings, feature))
     spec = SearchSpec(metric="cosine", min_cosine=min_cosine, k=k, dim=dim)
-    ranked = rank_pairs(self_join(rows, rows.count(), spec, tile_rows), k, descending=True)
+    ranked = rank_pairs(search_among(rows, rows.count(), spec), k, descending=True)
     return ranked.select("item_id", "similar_id", F.col("score").alias("cosine"), "rank")
 
 

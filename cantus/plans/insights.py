@@ -12,6 +12,7 @@ from cantus.config import cut_lineage
 from cantus.functions.text import EDGE_WHITESPACE_CLASS, display_label
 from cantus.operators import hashed, serving, vocab
 from cantus.operators.blocks import SearchSpec, lsh_self_join, rank_pairs, self_join, sparse_rows
+from cantus.operators.inverted import search_among
 from cantus.operators.items import drop_incomplete
 from cantus.operators.lsh import BUCKET_LENGTH, NUM_TABLES, candidate_pair_count, random_directions
 from cantus.operators.neighbors import MAX_DISTANCE, TOP_K, lsh_sparse_buckets
@@ -212,8 +213,8 @@ def lsh_recall_hashed_job(
     n = rows.count()
     spec = SearchSpec(metric="unit_distance", max_distance=max_distance, dim=num_features)
     once = F.col("item_id") < F.col("similar_id")
-    exact = self_join(rows, n, spec).where(once).count()
-    found = lsh_self_join(rows, spec).where(once).count()
+    exact = search_among(rows, n, spec).where(once).count()
+    found = lsh_self_join(rows, spec, compare_all=search_among).where(once).count()
     candidates = candidate_pair_count(rows.select("buckets"), num_tables).first()["candidate_pairs"] // 2
     pairs = n * (n - 1) // 2
     row = (pairs, exact, candidates, found, found / exact if exact else None, candidates / pairs if pairs else None)

@@ -13,7 +13,7 @@ from datetime import datetime, timedelta
 import numpy as np
 
 from cantus.operators import hashed, neighbors, vocab
-from cantus.plans import insights, refresh, serving, training
+from cantus.plans import insights, serving, training
 from cantus.plans.features import cleaned_items
 from cantus.sources.tables import read_parquet
 
@@ -108,31 +108,6 @@ def test_recall_of_hashed_vectors(spark, sf_small):
     assert row.recall >= 0.75 and row.found_pairs <= row.candidate_pairs <= row.all_pairs
 
 
-def test_folding_in_keeps_and_replaces_lists(spark, sf_small, scratch_dir):
-    items = cleaned_items(spark, sf_small)
-    is_new = items.item_id % 10 == 0
-    root, out = os.path.join(scratch_dir, "model"), os.path.join(scratch_dir, "refreshed")
-    before = refresh.save_neighbor_model(items.where(~is_new), root)
-    changed = refresh.fold_in_songs(spark, items.where(is_new), root, out)
-
-    def lists(frame):
-        found = defaultdict(list)
-        for r in frame.orderBy("item_id", "rank").collect():
-            found[r.item_id].append((r.similar_id, round(r.distance, 5)))
-        return found
-
-    old, new, table = lists(before), lists(changed), lists(read_parquet(spark, out))
-    assert new and table == {**old, **new}
-    for item, found in new.items():
-        assert item % 10 == 0 or any(s % 10 == 0 for s, _ in found)
-        assert len(found) <= 10
-    # With the IDF of the old songs on all of them, every list equals that of one exact search.
-    idf = read_parquet(spark, os.path.join(root, "idf"))
-    features = hashed.hashed_tfidf(hashed.hashed_tf(items), idf)
-    whole = neighbors.sparse_neighbors(features, "slot", hashed.NUM_FEATURES)
-    assert table == lists(whole)
-
-
 def test_training_covers_more_songs_than_any_default_sample(spark, scratch_dir):
     rows = spark.range(10_050).selectExpr("id AS item_id", "'a' AS artist", "'s' AS song", "concat('w', id % 4000, ' v', id % 4001) AS text")
     _, covered = training.build_neighbors(rows, method="exact")

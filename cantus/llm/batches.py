@@ -11,7 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 #: Text bytes handled at once inside a task, so that memory stays bounded for any row size mix.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 2_000_000
+#: Rows handled at once, so that very short texts don't add up either.
+SLICE_ROWS = 5_000
+#: Rows of a few numbers each that may be sent to every task.
+SMALL_TABLE = 2_000_000
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str, *columns: str) -> DataFrame:
@@ -28,12 +32,20 @@ def free_name(df: DataFrame, stem: str) -> str:
     return name
 
 
+def send_if_small(df: DataFrame) -> DataFrame:
+    """``df``, marked for broadcast if it has SMALL_TABLE rows at most; a larger one is joined by a shuffle.
+
+    It is counted here, so it should be materialised. Joined that way, large rows stay where they are.
+    """
+    return F.broadcast(df) if df.limit(SMALL_TABLE + 1).count() <= SMALL_TABLE else df
+
+
 def slices(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows whose ``column`` holds about SLICE_BYTES at most."""
+    """Cut a batch into runs of SLICE_ROWS at most, whose ``column`` holds about SLICE_BYTES at most."""
     start = size = 0
     lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_pylist()
     for i, n in enumerate(lengths):
-        if i > start and size + n > SLICE_BYTES:
+        if i > start and (size + n > SLICE_BYTES or i - start == SLICE_ROWS):
             yield batch.slice(start, i - start)
             start, size = i, 0
         size += n

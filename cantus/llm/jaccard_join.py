@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField
 
 from cantus.config import cut_lineage
-from cantus.llm.batches import read_table, with_text_columns
+from cantus.llm.batches import read_table, send_if_small, with_text_columns
 from cantus.llm.components import connected_components
 from cantus.llm.word_hashes import hash_words, mix, shingles
 
@@ -240,7 +240,7 @@ def join_similar(docs: DataFrame, length: int, percent: int, text: str = "text")
 
         return compute
 
-    chosen = docs.select("doc_id", F.col(f"`{text}`").alias("text")).join(clusters, "doc_id")
+    chosen = docs.select("doc_id", F.col(f"`{text}`").alias("text")).join(send_if_small(clusters), "doc_id")
     packed = with_text_columns(chosen, [StructField("size", LongType()), StructField("hashes", BinaryType())], pack, keep=["cluster", "doc_id"])
     members = cut_lineage(packed.withColumnRenamed("doc_id", "node"))
     groups = connected_components(join_clusters(members, percent)).withColumnRenamed("node", "rep")
@@ -254,8 +254,8 @@ def drop_near_copies(docs: DataFrame, length: int = 5, percent: int = 80) -> Dat
 
     Rows that repeat a ``doc_id`` stay or go together.
     """
-    copies = join_similar(docs, length, percent).filter("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
+    copies = cut_lineage(join_similar(docs, length, percent).filter("component_id <> doc_id").select("doc_id").distinct())
+    return docs.join(send_if_small(copies), "doc_id", "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Every document gets a few signals (symbols, repetition, capitals, word length). Their
 distributions are summarised per language and source in mergeable KLL sketches, and a document
-is rejected when a signal lies far outside the middle half of its own group. Groups too small
-to judge by take the limits of their language, whose sketch is the merge of its sources'.
+is rejected when a signal lies far outside the middle half of its own group. The fewer documents a
+group has, the more the quartiles of its language count, whose sketch is the merge of its sources'.
 
 Defined results: a null or empty text has no words and fails the base rules. Null languages
 and sources form groups of their own. Equal rows get equal verdicts, and other columns of the
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField
 
 from cantus.config import cut_lineage
-from cantus.llm.batches import free_name, read_table, with_text_columns
+from cantus.llm.batches import free_name, read_table, send_if_small, with_text_columns
 
 SYMBOLS = "#*$%&|<>"
 WINDOW_WORDS = 8
@@ -45,9 +45,11 @@ SIGNALS = {
 TWO_SIDED = {"word_length"}
 #: How many spreads beyond the quartiles a document may lie.
 REACH = 4.0
-#: Documents that a group needs for limits of its own.
-MIN_GROUP = 200
+#: Documents at which a group's own quartiles count as much as those of its language.
+HALF_OWN = 200
 WHITE_SPACE = " \t\n\v\f\r"
+CAPITALS = bytes(range(65, 91))
+NO_LETTERS = bytes(b for b in range(256) if not chr(b).isalpha() or b > 127)
 
 
 def repeated_words(words: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
@@ -92,11 +94,12 @@ def _measure() -> Callable[[list[str]], list]:
         symbols = np.array([sum(map(t.count, SYMBOLS)) for t in texts], dtype=np.int64)
         lines = np.array([duplicate_lines(t) for t in texts], dtype=np.int64).reshape(-1, 2)
         repeats, stutters = repeated_words(words)
-        capitals = np.array([len(t) - sum(map(str.__eq__, t, t.lower())) if t.isupper() else 0 for t in texts])
+        latin = [b"".join(w).translate(None, NO_LETTERS) for w in words]
+        capitals = np.array([len(b) - len(b.translate(None, CAPITALS)) for b in latin])
         marks = np.array([t.count("!") + t.count("?") for t in texts])
-        some, letters = np.maximum(n_words, 1), np.maximum(chars, 1)
+        some = np.maximum(n_words, 1)
         signals = [symbols / some, lines[:, 0] / lines[:, 1], repeats / some, stutters / some]
-        signals += [capitals / letters, marks / some, chars / some]
+        signals += [capitals / np.maximum([len(b) for b in latin], 1), marks / some, chars / some]
         return [*map(pa.array, (n_words, chars, symbols, lines[:, 0], repeats)), *(pa.array(s, pa.float64()) for s in signals)]
 
     return compute
@@ -122,8 +125,13 @@ def fit_limits(measured: DataFrame) -> DataFrame:
     )
 
     def limits(signal: str, spread: float) -> list[Column]:
-        sketch = F.when(F.col("n") >= MIN_GROUP, F.col(signal)).otherwise(F.col(f"{signal}_all"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+        own = F.col("n") / (F.col("n") + HALF_OWN)
+
+        def quartile(q: float) -> Column:
+            quantiles = [F.kll_sketch_get_quantile_double(F.col(c), F.lit(q)) for c in (signal, f"{signal}_all")]
+            return own * quantiles[0] + (1 - own) * quantiles[1]
+
+        low, high = quartile(0.25), quartile(0.75)
         reach = REACH * F.greatest(high - low, F.lit(spread))
         least = low - reach if signal in TWO_SIDED else F.lit(float("-inf"))
         return [least.alias(f"{signal}_least"), (high + reach).alias(f"{signal}_most")]
@@ -154,9 +162,10 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def keep_good_documents(docs: DataFrame) -> DataFrame:
     """The documents that pass the quality rules, with their columns as they are.
 
-    The texts are read twice, once for the limits and once for the verdicts, and never shuffled.
+    The texts are read twice, once for the limits and once for the verdicts, and stay in place unless the
+    limits are too many to be sent to every task.
     """
     row = free_name(docs, "row")
     packed = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias(row), "lang", "source", "text")
     limits = cut_lineage(fit_limits(measure_quality(packed, ["lang", "source"])))
-    return judge(measure_quality(packed, [row, "lang", "source"]), limits).filter("kept").select(f"{row}.*")
+    return judge(measure_quality(packed, [row, "lang", "source"]), send_if_small(limits)).filter("kept").select(f"{row}.*")

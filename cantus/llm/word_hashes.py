@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 
 BASE = 0x9E3779B97F4A7C15
@@ -13,13 +11,6 @@ _LOWER = np.arange(1, 257, dtype=np.uint64)
 _LOWER[65:91] += np.uint64(32)
 
 
-@lru_cache(maxsize=1)
-def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of BASE and of its inverse modulo 2**64, for texts of up to 2**bits bytes."""
-    inverse = pow(BASE, -1, 1 << 64)
-    return tuple(np.multiply.accumulate(np.r_[np.uint64(1), np.full((1 << bits) - 1, b, np.uint64)]) for b in (BASE, inverse))
-
-
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the information of 64-bit numbers over all their bits."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -33,10 +24,17 @@ def hash_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     data = np.frombuffer(b" ".join([b"", *parts, b""]), np.uint8)
     inside = _WORD_BYTE[data]
     edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
-    starts, ends = edges[::2], edges[1::2]
-    up, down = _powers(max(23, int(len(data)).bit_length()))
-    sums = np.cumsum(_LOWER[data] * up[: len(data)])
-    hashes = mix((sums[ends - 1] - sums[starts - 1] ) * down[starts])
+    starts, lengths = edges[::2], edges[1::2] - edges[::2]
+    # A word's hash is the sum of its bytes, each times the power of BASE for its place in the word.
+    firsts = np.cumsum(lengths) - lengths
+    place = np.ones(lengths.sum(), np.int32)
+    place[firsts[1:]] = 1 - lengths[:-1]
+    place[:1] = 0
+    place = np.cumsum(place, dtype=np.int32)
+    powers = np.multiply.accumulate(np.r_[np.uint64(1), np.full(lengths.max(initial=1) - 1, BASE, np.uint64)])
+    products = powers[place]
+    products *= _LOWER[data[inside]]
+    hashes = mix(np.add.reduceat(products, firsts)) if len(firsts) else products
     text_ends = np.cumsum([len(p) + 1 for p in parts]) if parts else np.zeros(0, int)
     return hashes, np.diff(np.searchsorted(starts, text_ends, side="right"), prepend=0)
 

@@ -28,6 +28,8 @@ from cantus.llm.word_hashes import hash_words, shingles
 
 SHINGLE_WORDS = 5
 LEAST_SIMILARITY = 0.8
+#: Similarity from which on a span may be similar enough once its ends are moved.
+MAY_BE_SIMILAR = 0.5
 RADIUS = 3
 BLOCK_BITS = 64 // (RADIUS + 1)
 #: Items sent to the tasks at once; a larger benchmark is matched in several such blocks.
@@ -137,6 +139,22 @@ class ItemIndex:
         both = self.weigh(np.intersect1d(own, other, assume_unique=True)).sum()
         return float(both / (self.weigh(own).sum() + self.weigh(other).sum() - both))
 
+    def best_span(self, words: np.ndarray, at: int, item: int) -> tuple[float, int]:
+        """Similarity and first word of the place near ``at`` that is most like an item.
+
+        Words that were put in or left out before or after the matching window move the start or the end
+        of a copy, and a change near an end may lie outside it, so both ends are tried further in and out.
+        """
+        end = min(at + len(self.words[item]), len(words))
+        best = self.similarity(words[at:end], item)
+        if not MAY_BE_SIMILAR <= best < LEAST_SIMILARITY:
+            return best, at
+        most = 1 + int((1 - LEAST_SIMILARITY) * len(self.words[item]))
+        moved = range(-most, most + 1)
+        best, at = max((self.similarity(words[a:end], item), -a) for a in (at + m for m in moved) if 0 <= a < end)
+        at = -at
+        return max(self.similarity(words[at:e], item) for e in (end + m for m in moved) if at < e <= len(words)), at
+
     def match(self, texts: list[str]) -> list[list[dict]]:
         """Items found in each text, each at its most similar place."""
         words, sizes = hash_words(texts)
@@ -153,7 +171,8 @@ class ItemIndex:
                 first, last = int(ends[t] - sizes[t]), int(ends[t])
                 at = min(max(at, first), max(first, last - len(self.words[i])))
                 if best[t].get(i, (0.0, 0))[0] < 1:
-                    near = self.similarity(words[at : min(at + len(self.words[i]), last)], i)
+                    near, at = self.best_span(words[first:last], at - first, i)
+                    at += first
                     if near >= LEAST_SIMILARITY and near > best[t].get(i, (0.0, 0))[0]:
                         best[t][i] = (near, at - first)
         for length in sorted({len(k) // 8 for k in self.short}):

@@ -18,6 +18,7 @@ from __future__ import annotations
 import html
 import re
 import zlib
+from collections import Counter
 from collections.abc import Callable
 from functools import lru_cache
 
@@ -32,7 +33,7 @@ from cantus.llm.logistic import sigmoid
 from cantus.llm.word_hashes import hash_words
 
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|select)\b.*?(?:</\1\s*>|\Z)|<(/?)([a-z][a-z0-9-]*)([^>]*)(?:>|\Z)|<[!?][^>]*(?:>|\Z)",
+    r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|select)\b.*?(?:</\1\s*>|\Z)|<(/?)([a-z][a-z0-9-]*)((?:[^>=]++|=\s*+(?:"[^"]*"|'[^']*')|=)*+)(?:>|\Z)|<[!?][^>]*(?:>|\Z)""",
     re.I | re.S,
 )
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
@@ -40,7 +41,7 @@ INLINE = set("a b i em strong span br img code sub sup small u s abbr cite q mar
 VOID = set("br img wbr hr input meta link area base col embed source track param".split())
 #: Elements that a new one of the same kind ends when it was left open.
 SELF_ENDING = {"p": {"p"}, "li": {"li", "p"}, "td": {"td", "th", "p"}, "th": {"td", "th", "p"}, "tr": {"tr", "td", "th", "p"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}}
-PATH_SLOTS, WORD_SLOTS, DEPTH = 96, 32, 8
+PATH_SLOTS, WORD_SLOTS = 96, 32
 HIDDEN = 24
 INPUTS = PATH_SLOTS + WORD_SLOTS + 5
 #: Pages whose texts fill the training layouts, and layouts made from them.
@@ -53,6 +54,7 @@ def read_blocks(page: str) -> list[Block]:
     """Blocks of a page in order: text, path of tags and names above it, share of link text."""
     blocks: list[Block] = []
     stack: list[tuple[str, str]] = []
+    opened: Counter[str] = Counter()
     parts: list[str] = []
     linked = at = 0
 
@@ -60,7 +62,7 @@ def read_blocks(page: str) -> list[Block]:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            path = " ".join(n for t, n in stack[-DEPTH:] if t not in INLINE)
+            path = " ".join(n for t, n in stack if t not in INLINE)
             blocks.append((text, path, min(1.0, linked / len(text))))
         parts.clear()
         linked = 0
@@ -83,17 +85,19 @@ def read_blocks(page: str) -> list[Block]:
         if tag not in INLINE:
             flush()
         if closing:
-            for depth in range(len(stack) - 1, max(-1, len(stack) - 60), -1):
-                if stack[depth][0] == tag:
-                    del stack[depth:]
+            while opened[tag]:
+                opened[stack[-1][0]] -= 1
+                if stack.pop()[0] == tag:
                     break
         elif tag not in VOID and not rest.endswith("/"):
             for depth in range(len(stack) - 1, max(-1, len(stack) - 6), -1):
                 if stack[depth][0] in SELF_ENDING.get(tag, ()):
+                    opened.subtract(t for t, _ in stack[depth:])
                     del stack[depth:]
                 elif stack[depth][0] not in INLINE:
                     break
             names = " ".join(x for found in NAMES.findall(rest) for x in found if x) if "=" in rest else ""
+            opened[tag] += 1
             stack.append((tag, f"{tag} {names.lower()}" if names else tag))
     add(page[at:])
     flush()

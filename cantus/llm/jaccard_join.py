@@ -38,8 +38,8 @@ from cantus.llm.word_hashes import hash_words, mix, shingles
 BLOCK_SHINGLES = 1_500_000
 #: Members of a cluster, on average, that every one of its blocks holds to tie the blocks together.
 PIVOTS = 8
-#: Width of a band of sizes, in steps from a size to the largest similar one.
-BAND_STEPS = 3
+#: Width of a band of sizes, in steps from a size to the largest similar one; one set in so many is in two bands.
+BAND_STEPS = 8
 #: Levels of the prefix trees.
 LEVELS = 8
 

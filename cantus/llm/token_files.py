@@ -26,8 +26,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cantus.config import output_path
-from cantus.llm.batches import read_table, slices
+from cantus.config import cut_lineage, output_path
+from cantus.llm.batches import read_table, send_if_small, slices
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
@@ -109,6 +109,7 @@ def read_token_files(spark: SparkSession, path: str, doc_ids: list[int] | None =
     firsts = totals.select(F.col("file_no").alias("of_file"), F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("first"))
     if doc_ids is not None:
         rows = rows.filter(F.col("doc_id").isin(doc_ids))
+    firsts = send_if_small(cut_lineage(firsts))
     placed = rows.join(firsts, rows.file_no == firsts.of_file)
     return placed.select("doc_id", (F.col("first") + F.col("before")).alias("start"), "n_tokens", "ids")
 

@@ -27,3 +27,11 @@ def test_articles_without_what_surrounds_them(pages):
         2: "",
         3: "",
     }
+
+
+def test_quoted_signs_and_containers_far_out():
+    deep = "<div>" * 90 + "<p title=\"a > b\" id='c>d' lang=en>It rained.</p>" + "</div>" * 90
+    blocks = html_extraction.read_blocks(f"<section class='comments'>{deep}</section><p class=\"open>After it.")
+    assert [b[0] for b in blocks] == ["It rained.", "After it."]
+    assert blocks[0][1].startswith("section comments div")
+    assert blocks[1][1].startswith("p")

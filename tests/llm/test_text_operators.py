@@ -96,21 +96,32 @@ def test_leaked_items_are_found_and_others_left(spark, docs):
     assert decontamination.drop_contaminated(docs, items.limit(0)).count() == docs.count()
 
 
-@pytest.mark.parametrize(("length", "changes"), [(16, 0), (31, 0), (50, 1), (63, 1), (70, 1), (127, 2), (127, 3), (300, 6)])
-def test_changed_copies_are_found_wherever_they_stand(length, changes):
+def best_similarity(copy, item):
+    """Highest similarity of any span of a copy whose shingles all differ, its ends up to a fifth further in."""
+    wanted = {tuple(item[i : i + 5]) for i in range(len(item) - 4)}
+    same = np.cumsum([0, *(tuple(copy[i : i + 5]) in wanted for i in range(len(copy) - 4))])
+    most = len(item) // 5 + 2
+    spans = [(a, b) for a in range(most) for b in range(len(same) - most, len(same)) if a < b]
+    return max((same[b] - same[a]) / (b - a + len(wanted) - same[b] + same[a]) for a, b in spans)
+
+
+@pytest.mark.parametrize("change", ["replaced", "put in", "left out"])
+@pytest.mark.parametrize(("length", "changes"), [(16, 0), (31, 0), (46, 1), (50, 1), (63, 1), (70, 1), (127, 2), (127, 3), (300, 6)])
+def test_changed_copies_are_found_wherever_they_stand(length, changes, change):
     item = [f"w{i}" for i in range(length)]
     index = decontamination.ItemIndex(pd.DataFrame({"item_id": [1], "text": [" ".join(item)]}))
     rng, texts, expected = random.Random(length), [], []
-    for k in range(300):
+    for k in range(100):
         copy, before = item.copy(), k % 37
-        for at in rng.sample(range(length), changes) if changes else [0]:
-            copy[at] = f"changed{at}"
-        same = sum(copy[i : i + 5] == item[i : i + 5] for i in range(length - 4))
+        for at in sorted(rng.sample(range(length), changes), reverse=True):
+            copy[at : at + (change != "put in")] = [] if change == "left out" else [f"changed{at}"]
         texts.append(" ".join([*(f"x{i}" for i in range(before)), *copy, "y", "z"]))
-        near = same / (2 * (length - 4) - same)
-        expected.append([near] if near >= decontamination.LEAST_SIMILARITY else [])
-    assert any(expected)
-    assert [[m["similarity"] for m in found] for found in index.match(texts)] == [pytest.approx(e) for e in expected]
+        expected.append(best_similarity(copy, item))
+    found = [[m["similarity"] for m in matches] for matches in index.match(texts)]
+    assert max(expected) >= decontamination.LEAST_SIMILARITY
+    for near, best in zip(found, expected, strict=True):
+        assert len(near) == (best >= decontamination.LEAST_SIMILARITY)
+        assert not near or decontamination.LEAST_SIMILARITY <= near[0] <= best + 1e-9
 
 
 def test_fixed_patterns_of_personal_data_equal_plain_search():

@@ -12,10 +12,11 @@ from cantus.config import cut_lineage
 from cantus.functions.text import EDGE_WHITESPACE_CLASS, display_label
 from cantus.operators import hashed, serving, vocab
 from cantus.operators.blocks import SearchSpec, lsh_self_join, rank_pairs, self_join, sparse_rows
-from cantus.operators.inverted import search_among
+from cantus.operators.groups import group_vectors
+from cantus.operators.inverted import search_among, tally_search
 from cantus.operators.items import drop_incomplete
 from cantus.operators.lsh import BUCKET_LENGTH, NUM_TABLES, candidate_pair_count, random_directions
-from cantus.operators.neighbors import MAX_DISTANCE, TOP_K, lsh_sparse_buckets
+from cantus.operators.neighbors import MAX_DISTANCE, TOP_K, is_nonzero, lsh_sparse_buckets
 from cantus.operators.numbering import consecutive_positions
 from cantus.operators.requests import request_outcomes, utc_date
 from cantus.plans.features import cleaned_items
@@ -23,6 +24,7 @@ from cantus.plans.serving import vectors_of
 from cantus.plans.training import build_neighbors
 from cantus.sources.csv_catalog import MISSING_MARKERS
 from cantus.sources.tables import (
+    assemble_vectors,
     feature_columns,
     read_answer_log,
     read_lyrics,
@@ -220,3 +222,57 @@ def lsh_recall_hashed_job(
     row = (pairs, exact, candidates, found, found / exact if exact else None, candidates / pairs if pairs else None)
     columns = "all_pairs bigint, exact_pairs bigint, candidate_pairs bigint, found_pairs bigint, recall double, candidate_share double"
     return spark.createDataFrame([row], columns)
+
+
+def group_songs(vectors: DataFrame, k: int = 50) -> DataFrame:
+    """``track_id, artist, song, group_id, cosine``: songs in ``k`` groups of like mood, numbered by size.
+
+    ``vectors`` holds ``track_id, artist, song, vector``; songs whose vector is all zeros are in no group.
+    """
+    used = vectors.where(is_nonzero(F.col("vector")))
+    placed = cut_lineage(group_vectors(used.select(F.col("track_id").alias("item_id"), "vector"), k))
+    sizes = placed.groupBy("centre").agg(F.count(F.lit(1)).alias("songs"), F.min("item_id").alias("first"))
+    numbered = sizes.select("centre", F.row_number().over(Window.orderBy(F.desc("songs"), "first")).alias("group_id"))
+    grouped = placed.join(F.broadcast(numbered), "centre")  # at most k rows
+    return used.join(grouped.withColumnRenamed("item_id", "track_id"), "track_id").select("track_id", "artist", "song", "group_id", "cosine")
+
+
+def group_songs_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The whole catalog in 50 groups, for listeners who browse without naming a song first."""
+    return group_songs(assemble_vectors(read_song_vectors(spark, source_dir)))
+
+
+def evaluate_recommendations(stored: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Per artist, how often stored lists and live search recommend songs by the same artist.
+
+    Columns: ``artist, songs, stored_rows, stored_hits, live_rows, live_hits, chance``. Both are judged on the
+    songs that have a stored list; ``chance`` is the artist's share of the catalog, what blind guesses would hit.
+    """
+    keys = stored.select("artist", "song").distinct()
+    other = (F.col("similar_artist") != F.col("artist")) | (F.col("similar_song") != F.col("song"))
+    hit = (F.col("similar_artist") == F.col("artist")).cast("bigint")
+
+    def tally(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("artist").agg(F.count(F.lit(1)).alias(f"{name}_rows"), F.sum(hit).alias(f"{name}_hits"))
+
+    n_tracks = vectors.count()
+    catalog = vectors.groupBy("artist").agg((F.count(F.lit(1)) / n_tracks).alias("chance"))
+    rows = keys.groupBy("artist").agg(F.count(F.lit(1)).alias("songs"))
+    for part in (tally(stored.where(other), "stored"), tally(serving.live_recommend(keys, vectors), "live"), catalog):
+        rows = rows.join(part, "artist", "left")
+    return rows.na.fill(0).select("artist", "songs", "stored_rows", "stored_hits", "live_rows", "live_hits", "chance")
+
+
+def evaluate_recommendations_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether saved lists beat live search, judged without ratings."""
+    return evaluate_recommendations(read_stored_neighbors(spark, source_dir), assemble_vectors(read_song_vectors(spark, source_dir)))
+
+
+def search_savings_job(spark: SparkSession, source_dir: str, num_features: int = hashed.NUM_FEATURES) -> DataFrame:
+    """How much of the exact neighbour search the inverted lists save, to judge whether LSH is still worth its errors.
+
+    One row: pairs of a full comparison and pairs scored, postings in the lists of all searched features and postings read.
+    """
+    features, _ = hashed.fit_transform_hashed(cleaned_items(spark, source_dir), num_features)
+    rows = cut_lineage(sparse_rows(features, "slot"))
+    return tally_search(rows, rows.count(), SearchSpec(metric="unit_distance", max_distance=MAX_DISTANCE, k=TOP_K, dim=num_features))

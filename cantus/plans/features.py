@@ -18,9 +18,9 @@ from cantus.operators.hashed import NUM_FEATURES
 from cantus.sources.tables import read_lyrics, write_parquet
 
 
-def cleaned_items(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The cleaned item table of ``lyrics``, materialised once for reuse."""
-    return cut_lineage(item_ops.prepare_items(read_lyrics(spark, source_dir), MAX_CHARS))
+def cleaned_items(spark: SparkSession, source_dir: str, max_chars: int | None = MAX_CHARS) -> DataFrame:
+    """The cleaned item table of ``lyrics``, materialised once for reuse; ``None`` keeps whole texts."""
+    return cut_lineage(item_ops.prepare_items(read_lyrics(spark, source_dir), max_chars))
 
 
 def prepare_items_job(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:

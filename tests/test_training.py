@@ -106,3 +106,19 @@ def test_intermediate_files_go_when_nobody_needs_them(spark, items):
             break
         time.sleep(0.5)
     assert not new & set(os.listdir(folder))
+
+
+def test_training_reads_whole_lyrics_and_saves_all_tables(spark, tmp_path):
+    """Made-up songs that differ for 2,400 characters and end in words that only two of them share."""
+    rows = []
+    for i in range(12):
+        own = " ".join(f"w{i}x{k}" for k in range(400))
+        rows.append((i, f"artist {i}", f"song {i}", "/", f"{own[:2400]} " + " ".join(f"shared{i // 2}tail{k}" for k in range(600))))
+    spark.createDataFrame(rows, "track_id long, artist string, song string, link string, text string").write.parquet(str(tmp_path / "lyrics.parquet"))
+    report = {r.table: (r.path, r.rows) for r in training.train_models_job(spark, str(tmp_path), str(tmp_path / "out")).collect()}
+    assert {t: n for t, (_, n) in report.items() if t != "neighbors"} == {"sampled_items": 12, "song_vectors": 12}
+    best = spark.read.parquet(report["neighbors"][0]).where("rank = 1").collect()
+    assert {(r.item_id, r.similar_id) for r in best} == {(i, i ^ 1) for i in range(12)}
+    vectors = {r.item_id: np.array(r[3:]) for r in spark.read.parquet(report["song_vectors"][0]).collect()}
+    assert all(abs(np.linalg.norm(v) - 1) < 1e-5 for v in vectors.values())
+    assert all(vectors[i] @ vectors[i ^ 1] > 0.5 for i in range(12))

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cantus.llm.batches import free_name
+from cantus.llm.batches import free_name, send_if_small
 
 GNU_HEADER = (
     "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by "
@@ -114,14 +114,17 @@ def _statements(text: Column) -> Column:
 
 
 def match_statements(statements: DataFrame, templates: DataFrame) -> DataFrame:
-    """The best template of each distinct ``statement`` and its cosine, where that is high enough."""
+    """The best template of each distinct ``statement`` and its cosine, where that is high enough.
+
+    Terms are weighed by how few templates hold them, so a result doesn't depend on the other files.
+    """
     texts = statements.select("statement", F.lit(None).cast("string").alias("license")).distinct().unionByName(templates.distinct())
     texts = texts.select("statement", "license", F.regexp_extract_all(F.lower("statement"), F.lit(TERM)).alias("terms"))
     counts = texts.select("statement", "license", F.explode("terms").alias("term")).groupBy("statement", "license", "term").count()
-    spread = counts.groupBy("term").agg(F.count("*").alias("texts"))
-    total = texts.agg(F.count("*").alias("total"))
-    weighed = counts.join(spread, "term").join(F.broadcast(total))  # one row
-    weighed = weighed.withColumn("weight", F.col("count") * (F.log((1 + F.col("total")) / (1 + F.col("texts"))) + 1))
+    spread = counts.filter("license is not null").groupBy("term").agg(F.count("*").alias("texts"))
+    total = templates.distinct().count()
+    rarity = F.log((1 + F.lit(total)) / (1 + F.coalesce("texts", F.lit(0)))) + 1
+    weighed = counts.join(send_if_small(spread), "term", "left").withColumn("weight", F.col("count") * rarity)
     norms = weighed.groupBy(F.col("statement").alias("of_statement"), F.col("license").alias("of_license")).agg(
         F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm")
     )

@@ -7,19 +7,23 @@ partitioning, so the feature flows add no further shuffle of item rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cantus.functions.text import clean_text, display_label, is_present
 
 
+def is_complete(columns: tuple[str, ...] = ("artist", "song", "text")) -> Column:
+    """True where ``columns`` are all non-null and non-empty, else false."""
+    return reduce(and_, (is_present(F.col(c)) for c in columns))
+
+
 def drop_incomplete(catalog: DataFrame, columns: tuple[str, ...] = ("artist", "song", "text")) -> DataFrame:
     """Keep rows whose ``columns`` are all non-null and non-empty."""
-    cond = None
-    for c in columns:
-        present = is_present(F.col(c))
-        cond = present if cond is None else cond & present
-    return catalog.where(cond)
+    return catalog.where(is_complete(columns))
 
 
 def prepare_items(lyrics: DataFrame, max_chars: int | None = None, id_col: str = "track_id") -> DataFrame:

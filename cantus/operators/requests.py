@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cantus.operators.neighbors import is_nonzero
-from cantus.operators.serving import dedupe_requests, key_index, label_index, resolve_requests
+from cantus.operators.serving import SongIndex, dedupe_requests, index_songs, key_index, label_index, resolve_requests
 
 
 def utc_date(ts: Column) -> Column:
@@ -20,41 +20,40 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
 
 
-def key_facts(vectors: DataFrame, stored: DataFrame) -> tuple[DataFrame, int]:
-    """``(facts, total_nonzero)``: per key whether stored lists carry it, the query vector
-    (the key's lowest track) is non-zero, and how many of its rows are non-zero."""
+def key_answers(vectors: DataFrame, stored: DataFrame) -> DataFrame:
+    """``artist, song, answer``: how requests for each key of the catalog end.
+
+    ``stored`` when a stored list carries the key, else ``zero_vector`` when the vector of its lowest
+    track is all zeros, ``no_candidates`` when no other song has a non-zero vector, else ``live``.
+    """
     per_key = vectors.groupBy("artist", "song").agg(
         F.min_by(is_nonzero(F.col("vector")), F.col("track_id")).alias("query_nonzero"),
         F.sum(F.when(is_nonzero(F.col("vector")), 1).otherwise(0)).alias("nonzero_rows"),
     )
     stored_keys = stored.select("artist", "song").distinct().withColumn("has_stored", F.lit(True))
-    facts = per_key.join(stored_keys, ["artist", "song"], "left").fillna(False, subset=["has_stored"])
-    total = vectors.where(is_nonzero(F.col("vector"))).count()
-    return facts, total
+    total_nonzero = vectors.where(is_nonzero(F.col("vector"))).count()
+    answer = (
+        F.when(F.col("has_stored"), F.lit("stored"))
+        .when(~F.col("query_nonzero"), F.lit("zero_vector"))
+        .when(F.lit(total_nonzero) - F.col("nonzero_rows") <= 0, F.lit("no_candidates"))
+        .otherwise(F.lit("live"))
+    )
+    return per_key.join(stored_keys, ["artist", "song"], "left").select("artist", "song", answer.alias("answer"))
 
 
-def request_outcomes(requests: DataFrame, vectors: DataFrame, stored: DataFrame) -> DataFrame:
+def answer_index(vectors: DataFrame, stored: DataFrame) -> SongIndex:
+    """The songs that requests can name, each with how requests for it end."""
+    return index_songs(vectors.select("track_id", "artist", "song"), key_answers(vectors, stored))
+
+
+def request_outcomes(requests: DataFrame, index: SongIndex) -> DataFrame:
     """Every distinct request with ``outcome``: ``stored``, ``live`` or a failure reason.
 
     Reasons, first that applies: ``unknown_label``, ``missing_song``, ``unknown_key``,
     ``zero_vector`` (no stored rows and a zero query vector), ``no_candidates`` (no other
-    non-zero vector exists), ``invalid_channel``. ``vectors`` holds ``track_id, artist,
-    song, vector``.
+    non-zero vector exists), ``invalid_channel``. ``index`` comes from :func:`answer_index`.
     """
-    resolved = resolve_requests(requests, vectors.select("track_id", "artist", "song"))
-    facts, total_nonzero = key_facts(vectors, stored)
-    # Failed requests have no song; their id stands in for the artist, which spreads them over all tasks.
-    spread = F.coalesce("artist", F.col("request_id").cast("string"))
-    facts = facts.withColumnsRenamed({"artist": "_artist", "song": "_song"})
-    joined = resolved.join(facts, (spread == F.col("_artist")) & (F.col("song") == F.col("_song")), "left").drop("_artist", "_song")
-    outcome = (
-        F.when(F.col("reason").isNotNull(), F.col("reason"))
-        .when(F.col("has_stored"), F.lit("stored"))
-        .when(~F.col("query_nonzero"), F.lit("zero_vector"))
-        .when(F.lit(total_nonzero) - F.col("nonzero_rows") <= 0, F.lit("no_candidates"))
-        .otherwise(F.lit("live"))
-    )
-    return joined.withColumn("outcome", outcome)
+    return resolve_requests(requests, index).withColumn("outcome", F.coalesce("reason", "answer")).drop("answer")
 
 
 def validate_requests(requests: DataFrame) -> DataFrame:

@@ -7,12 +7,15 @@ scores distinct query keys against all non-zero vectors in the tile engine.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cantus.functions.scoring import cosine_from_unit_distance, match_percent
 from cantus.functions.text import display_label
 from cantus.operators.blocks import SearchSpec, cross_join, rank_pairs
+from cantus.operators.heavy_keys import heavy_keys, join_evenly
 from cantus.operators.neighbors import TOP_K, is_nonzero
 
 RECOMMENDATION_COLUMNS = [
@@ -61,67 +64,43 @@ def dedupe_requests(requests: DataFrame) -> DataFrame:
     return requests.dropDuplicates(["request_id"])
 
 
-def resolve_requests(requests: DataFrame, vectors: DataFrame) -> DataFrame:
+class SongIndex(NamedTuple):
+    """The songs that requests can name: by display label and by exact key."""
+
+    labels: DataFrame
+    keys: DataFrame
+
+
+def index_songs(vectors: DataFrame, facts: DataFrame | None = None) -> SongIndex:
+    """The index of a catalog; columns of ``facts`` (one row per ``artist, song``) are carried along."""
+    index = SongIndex(label_index(vectors), key_index(vectors))
+    return index if facts is None else SongIndex(*(songs.join(facts, ["artist", "song"], "left") for songs in index))
+
+
+def resolve_requests(requests: DataFrame, index: SongIndex) -> DataFrame:
     """Each distinct request with its resolved song and, when it fails, the first reason.
 
     Columns: ``request_id, requested_at, received_at, channel, label, req_artist,
-    req_song, artist, song, item_id, reason``. Page rows resolve by label, api rows by
-    exact key (``item_id`` = the key's lowest ``track_id``). ``reason`` is
-    ``unknown_label``, ``missing_song``, ``unknown_key``, ``invalid_channel`` or null.
+    req_song, artist, song, item_id, reason`` and the facts of the index. Page rows resolve by
+    label, api rows by exact key (``item_id`` = the key's lowest ``track_id``). ``reason`` is
+    ``unknown_label``, ``missing_song``, ``unknown_key``, ``invalid_channel`` or null. Labels and
+    songs with a large share of the log are looked up by several tasks.
     """
-    reqs = dedupe_requests(requests)
-    labels = label_index(vectors)
-    keys = key_index(vectors)
-    page = reqs.where(F.col("channel") == "page")
-    api = reqs.where(F.col("channel") == "api")
-    other = reqs.where(~F.col("channel").isin("page", "api") | F.col("channel").isNull())
-
-    page_wanted = page.select("label").where(F.col("label").isNotNull()).distinct()
-    page_index = labels.join(page_wanted, "label", "left_semi").select(
-        "label", F.col("artist").alias("_artist"), F.col("song").alias("_song"), F.col("item_id").alias("_item")
-    )
-    page_res = page.join(page_index, "label", "left").select(
-        "request_id",
-        "requested_at",
-        "received_at",
-        "channel",
-        "label",
-        F.col("artist").alias("req_artist"),
-        F.col("song").alias("req_song"),
-        F.col("_artist").alias("artist"),
-        F.col("_song").alias("song"),
-        F.col("_item").alias("item_id"),
-        F.when(F.col("_item").isNull(), F.lit("unknown_label")).alias("reason"),
-    )
-    api_res = api.join(keys.withColumnRenamed("item_id", "_item"), ["artist", "song"], "left").select(
-        "request_id",
-        "requested_at",
-        "received_at",
-        "channel",
-        "label",
-        F.col("artist").alias("req_artist"),
-        F.col("song").alias("req_song"),
-        F.col("artist"),
-        F.col("song"),
-        F.col("_item").alias("item_id"),
-        F.when(F.col("artist").isNull() | F.col("song").isNull(), F.lit("missing_song"))
-        .when(F.col("_item").isNull(), F.lit("unknown_key"))
-        .alias("reason"),
-    )
-    other_res = other.select(
-        "request_id",
-        "requested_at",
-        "received_at",
-        "channel",
-        "label",
-        F.col("artist").alias("req_artist"),
-        F.col("song").alias("req_song"),
-        F.lit(None).cast("string").alias("artist"),
-        F.lit(None).cast("string").alias("song"),
-        F.lit(None).cast("bigint").alias("item_id"),
-        F.lit("invalid_channel").alias("reason"),
-    )
-    return page_res.unionByName(api_res).unionByName(other_res)
+    asked = requests.withColumnsRenamed({"artist": "req_artist", "song": "req_song"})
+    keys = index.keys.withColumns({"req_artist": F.col("artist"), "req_song": F.col("song")})
+    first_reason = {
+        "page": F.lit("unknown_label"),
+        "api": F.when(F.col("req_artist").isNull() | F.col("req_song").isNull(), F.lit("missing_song")).otherwise(F.lit("unknown_key")),
+    }
+    resolved = dedupe_requests(asked).where(~F.col("channel").isin("page", "api") | F.col("channel").isNull())
+    resolved = resolved.withColumn("reason", F.lit("invalid_channel"))
+    for channel, songs, on in (("page", index.labels, ["label"]), ("api", keys, ["req_artist", "req_song"])):
+        rows = asked.where(F.col("channel") == channel)
+        found = join_evenly(dedupe_requests(rows), songs, on, "request_id", heavy_keys(rows, on), "left")
+        found = found.withColumn("reason", F.when(F.col("item_id").isNull(), first_reason[channel]))
+        resolved = found.unionByName(resolved, allowMissingColumns=True)
+    named = ["request_id", "requested_at", "received_at", "channel", "label", "req_artist", "req_song", "artist", "song", "item_id", "reason"]
+    return resolved.select(*named, *(c for c in resolved.columns if c not in named))
 
 
 def lookup_neighbors(keys: DataFrame, stored: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from cantus.operators.items import drop_incomplete
 from cantus.operators.lsh import BUCKET_LENGTH, NUM_TABLES, candidate_pair_count, random_directions
 from cantus.operators.neighbors import MAX_DISTANCE, TOP_K, is_nonzero, lsh_sparse_buckets
 from cantus.operators.numbering import consecutive_positions
-from cantus.operators.requests import request_outcomes, utc_date
+from cantus.operators.requests import answer_index, request_outcomes, utc_date
 from cantus.plans.features import cleaned_items
 from cantus.plans.serving import vectors_of
 from cantus.plans.training import build_neighbors
@@ -40,7 +40,7 @@ def song_exposure(requests: DataFrame, stored: DataFrame, vectors: DataFrame) ->
     Requests are counted per song asked about, and each count is spread once over that
     song's list, so the answers themselves are never written out.
     """
-    outcomes = request_outcomes(requests, vectors, stored).where(F.col("outcome").isin("stored", "live"))
+    outcomes = request_outcomes(requests, answer_index(vectors, stored)).where(F.col("outcome").isin("stored", "live"))
     asked = cut_lineage(outcomes.groupBy("artist", "song").agg(F.count(F.lit(1)).alias("requests")))
     lists = serving.recommend_keys(asked, stored, vectors).select("artist", "song", "similar_id", "origin").distinct()
     counts = (
@@ -89,7 +89,7 @@ def recover_requests(requests: DataFrame, vectors: DataFrame) -> DataFrame:
     def loose(text: F.Column) -> F.Column:
         return F.regexp_replace(F.lower(text), EDGE_WHITESPACE_CLASS, "")
 
-    failed = serving.resolve_requests(requests, vectors).where(F.col("reason").isin("unknown_label", "unknown_key"))
+    failed = serving.resolve_requests(requests, serving.index_songs(vectors)).where(F.col("reason").isin("unknown_label", "unknown_key"))
     named = F.when(F.col("channel") == "page", F.col("label")).otherwise(display_label(F.col("req_artist"), F.col("req_song")))
     wanted = failed.select("request_id", loose(named).alias("name")).where(F.col("name").isNotNull())
     songs = (

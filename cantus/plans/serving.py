@@ -13,6 +13,7 @@ from cantus.config import cut_lineage, output_path
 from cantus.functions.text import MAX_CHARS
 from cantus.operators import requests as req_ops
 from cantus.operators import serving
+from cantus.operators.heavy_keys import heavy_keys, join_evenly
 from cantus.operators.lsh import BUCKET_LENGTH, NUM_TABLES, candidate_pair_count, dense_bucket_array, random_directions
 from cantus.operators.neighbors import (
     MAX_DISTANCE,
@@ -260,17 +261,21 @@ def lsh_recall_job(
     return spark.createDataFrame([row], schema)
 
 
-def recommend_requests(requests: DataFrame, stored: DataFrame, vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
+def recommend_requests(
+    requests: DataFrame, stored: DataFrame, vectors: DataFrame, index: serving.SongIndex | None = None
+) -> tuple[DataFrame, DataFrame]:
     """``(recommendations, unresolved)`` for a request log.
 
     Each distinct request resolves to a key; its rows are the key's stored rows when any
     exist, else the key's live top ten. Per-key results are computed once per distinct
-    key and joined back to the requests.
+    key and joined back to the requests. Callers with many logs for the same tables build
+    the ``index`` (:func:`cantus.operators.requests.answer_index`) once.
     """
-    outcomes = cut_lineage(req_ops.request_outcomes(requests, vectors, stored))
+    outcomes = cut_lineage(req_ops.request_outcomes(requests, index or req_ops.answer_index(vectors, stored)))
     served = outcomes.where(F.col("outcome").isin("stored", "live"))
     per_key = serving.recommend_keys(served.select("artist", "song"), stored, vectors)
-    recs = served.select("request_id", "channel", "artist", "song").join(per_key, ["artist", "song"])
+    served, key = served.select("request_id", "channel", "artist", "song"), ["artist", "song"]
+    recs = join_evenly(served, per_key, key, "request_id", heavy_keys(served, key))
     unresolved = outcomes.where(~F.col("outcome").isin("stored", "live")).select(
         "request_id", "channel", F.col("outcome").alias("reason")
     )
@@ -289,9 +294,8 @@ def recommend_requests_job(spark: SparkSession, source_dir: str, out_dir: str |
 
 def unresolved_requests_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The requests that get no recommendation, each with the first reason that applies."""
-    outcomes = req_ops.request_outcomes(
-        read_requests(spark, source_dir), vectors_of(spark, source_dir), read_stored_neighbors(spark, source_dir)
-    )
+    index = req_ops.answer_index(vectors_of(spark, source_dir), read_stored_neighbors(spark, source_dir))
+    outcomes = req_ops.request_outcomes(read_requests(spark, source_dir), index)
     return outcomes.where(~F.col("outcome").isin("stored", "live")).select(
         "request_id", "channel", F.col("outcome").alias("reason")
     )
@@ -309,7 +313,7 @@ def ingest_requests(requests: DataFrame, vectors: DataFrame) -> tuple[DataFrame,
     """``(clean, quarantine)``: valid distinct requests with their resolved song, and the rest with a reason."""
     checked = req_ops.validate_requests(requests)
     valid = checked.where(F.col("problem").isNull()).drop("problem")
-    resolved = serving.resolve_requests(valid, vectors).select(
+    resolved = serving.resolve_requests(valid, serving.index_songs(vectors)).select(
         "request_id",
         "requested_at",
         "received_at",
@@ -333,9 +337,8 @@ def ingest_requests_job(spark: SparkSession, source_dir: str, out_dir: str | Non
 
 def request_coverage_daily_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per day and channel: requests served from stored lists, live, or not at all."""
-    outcomes = req_ops.request_outcomes(
-        read_requests(spark, source_dir), vectors_of(spark, source_dir), read_stored_neighbors(spark, source_dir)
-    )
+    index = req_ops.answer_index(vectors_of(spark, source_dir), read_stored_neighbors(spark, source_dir))
+    outcomes = req_ops.request_outcomes(read_requests(spark, source_dir), index)
     return req_ops.coverage_daily(outcomes)
 
 

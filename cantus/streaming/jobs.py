@@ -12,10 +12,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cantus.config import cut_lineage
 from cantus.functions.text import MAX_CHARS, clean_text
 from cantus.operators import hashed
 from cantus.operators.hashed import NUM_FEATURES
-from cantus.operators.items import drop_incomplete
+from cantus.operators.items import drop_incomplete, is_complete
+from cantus.operators.requests import answer_index
+from cantus.operators.serving import SongIndex
 from cantus.sources.tables import read_song_vectors, read_stored_neighbors, table_path, write_parquet
 from cantus.streaming.sinks import locations, read_batches, run_to_completion, write_batch
 
@@ -67,14 +70,16 @@ def ingest_catalog_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        complete = drop_incomplete(batch).select(
+        items = batch.where("complete").select(
             F.col("track_id").alias("item_id"), "artist", "song", clean_text(F.col("text"), max_chars).alias("text")
         )
-        write_batch(complete, items_t, batch_id)
-        write_batch(batch.exceptAll(drop_incomplete(batch)), quarantine_t, batch_id)
+        write_batch(items, items_t, batch_id)
+        write_batch(batch.where("not complete").drop("complete"), quarantine_t, batch_id)
         batch.unpersist()
 
-    stream = _new_tracks(_read_stream(spark, source, LYRICS_SCHEMA, max_files))
+    # A track first delivered with gaps is still taken in once it arrives complete.
+    stream = _read_stream(spark, source, LYRICS_SCHEMA, max_files).withColumn("complete", is_complete())
+    stream = stream.dropDuplicates(["track_id", "complete"])
     run_to_completion(stream, f"ingest_catalog_{os.path.basename(root)}", handle, ckpt)
     return read_batches(spark, items_t, ITEMS_SCHEMA).drop("batch_id")
 
@@ -127,9 +132,11 @@ def recommend_requests_stream(
     ckpt, root = locations(spark, "recommend_requests", source, checkpoint, out)
     recs_t, unresolved_t = os.path.join(root, "recommendations"), os.path.join(root, "unresolved")
 
+    index = SongIndex(*(cut_lineage(songs) for songs in answer_index(vectors, stored)))
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        recs, unresolved = recommend_requests(batch, stored, vectors)
+        recs, unresolved = recommend_requests(batch, stored, vectors, index)
         write_batch(recs, recs_t, batch_id)
         write_batch(unresolved, unresolved_t, batch_id)
         batch.unpersist()

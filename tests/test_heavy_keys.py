@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections import Counter
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
-from cantus.operators import heavy_keys
+from cantus.operators import heavy_keys, serving
 
 ON = ["artist", "song"]
 
@@ -47,3 +48,24 @@ def test_no_heavy_keys(log, lists):
         heavy = heavy_keys.heavy_keys(rows, ON)
         assert heavy.isEmpty()
         assert Counter(heavy_keys.join_evenly(rows, lists, ON, "request_id", heavy).collect()) == Counter(rows.join(lists, ON).collect())
+
+
+def test_requests_for_heavy_songs_resolve_alike(spark, monkeypatch):
+    """Half of a made-up log asks for one label, many labels are null, and one key is asked for often."""
+    vectors = spark.createDataFrame([(1, "A", "s"), (2, "B", "t"), (3, "A", "s")], "track_id long, artist string, song string")
+    channel = F.expr("CASE WHEN id % 10 < 7 THEN 'page' WHEN id % 10 < 9 THEN 'api' ELSE 'other' END")
+    log = spark.range(2000).select(
+        F.col("id").alias("request_id"),
+        F.lit(None).cast("timestamp").alias("requested_at"),
+        F.current_timestamp().alias("received_at"),
+        channel.alias("channel"),
+        F.expr("CASE WHEN id % 10 < 5 THEN 'A - s' WHEN id % 10 = 6 THEN 'no such song' END").alias("label"),
+        F.expr("CASE WHEN id % 10 = 7 THEN 'B' END").alias("artist"),
+        F.lit("t").alias("song"),
+    )
+    index, columns = serving.index_songs(vectors), ["request_id", "req_artist", "req_song", "artist", "song", "item_id", "reason"]
+    plain = serving.resolve_requests(log, index).select(*columns).collect()
+    monkeypatch.setattr(serving, "heavy_keys", partial(heavy_keys.heavy_keys, shares=20, light_rows=0))
+    assert Counter(serving.resolve_requests(log, index).select(*columns).collect()) == Counter(plain)
+    assert len(plain) == 2000
+    assert Counter(r.reason for r in plain) == {None: 1200, "unknown_label": 400, "missing_song": 200, "invalid_channel": 200}

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections import Counter
 
 from pyspark.sql import functions as F
 
 from cantus.operators import hashed, items as item_ops
+from cantus.plans.serving import recommend_requests, vectors_of
+from cantus.sources.tables import read_stored_neighbors
 from cantus.streaming import jobs
 
 # Songs, artists and texts below are made up for the test.
@@ -40,6 +43,30 @@ def test_catalog_stream_restart_equals_batch(spark, scratch_dir):
     assert sorted(items.collect()) == sorted(batch.collect()) == sorted(again.collect())
 
 
+def test_a_track_completed_later_is_taken_in(spark, scratch_dir):
+    src, out = os.path.join(scratch_dir, "lyrics"), os.path.join(scratch_dir, "out")
+    _write(spark, [(1, "A", "one", None, None), (2, None, "two", None, "sun")], LYRICS, src, "part1")
+    assert jobs.ingest_catalog_stream(spark, src, out=out).isEmpty()
+    _write(spark, [(1, "A", "one", None, "rain"), (2, None, "two", None, "sun")], LYRICS, src, "part2")
+    assert [tuple(r) for r in jobs.ingest_catalog_stream(spark, src, out=out).collect()] == [(1, "A", "one", "rain")]
+    assert sorted(r.track_id for r in spark.read.parquet(os.path.join(out, "quarantine")).collect()) == [1, 2]
+
+
+def test_requests_are_answered_once_over_restarts(spark, scratch_dir, sf_small):
+    """Deliveries that overlap, with a restart after each, end equal to one batch over the whole log."""
+    log = spark.read.parquet(os.path.join(sf_small, "song_requests.parquet")).select(*(c.split()[0] for c in REQUESTS.split(", ")))
+    src, out = os.path.join(scratch_dir, "requests"), os.path.join(scratch_dir, "out")
+    for night, part in enumerate(("request_id % 3 < 2", "request_id % 3 > 0")):
+        _write(spark, log.where(part).collect(), REQUESTS, src, f"part{night}")
+        got = jobs.recommend_requests_stream(spark, src, sf_small, out=out)
+    tables = (read_stored_neighbors(spark, sf_small), vectors_of(spark, sf_small))
+    answers, failed = recommend_requests(log, *tables)
+    key = ["request_id", "origin", "item_id", "similar_id", "rank"]
+    assert Counter(got.select(*key).collect()) == Counter(answers.select(*key).collect())
+    unresolved = spark.read.parquet(os.path.join(out, "unresolved")).select("request_id", "reason")
+    assert Counter(unresolved.collect()) == Counter(failed.select("request_id", "reason").collect())
+
+
 def test_hashed_tf_stream_equals_batch(spark, scratch_dir):
     src = os.path.join(scratch_dir, "lyrics")
     rows = [(1, "A", "one", None, "rain rain night"), (2, "B", "two", None, "sun night"), (2, "B", "two", None, "sun night")]

@@ -8,9 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cantus.config import cut_lineage
+from cantus.config import cut_lineage, output_path
 from cantus.functions.text import EDGE_WHITESPACE_CLASS, display_label
-from cantus.operators import hashed, serving, vocab
+from cantus.operators import hashed, serving, sketches, vocab
 from cantus.operators.blocks import SearchSpec, lsh_self_join, rank_pairs, self_join, sparse_rows
 from cantus.operators.groups import group_vectors
 from cantus.operators.inverted import search_among, tally_search
@@ -31,6 +31,7 @@ from cantus.sources.tables import (
     read_requests,
     read_song_vectors,
     read_stored_neighbors,
+    write_parquet,
 )
 
 
@@ -144,6 +145,12 @@ def latency_daily_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return latency_daily(read_requests(spark, source_dir), read_answer_log(spark, source_dir))
 
 
+def song_reach_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day, how much of the catalog listeners have reached so far; the days' sketches are saved for later spans."""
+    days = write_parquet(sketches.sketch_requests(read_requests(spark, source_dir)), output_path(spark, "sketches/requested_songs"))
+    return sketches.song_reach(days, sketches.sketch_catalog(read_song_vectors(spark, source_dir).select("artist", "song")))
+
+
 def explain_neighbors(pairs: DataFrame, postings: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """``track_id, similar_id, position, term, contribution``: the words that two neighbours share.
 

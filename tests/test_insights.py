@@ -12,7 +12,7 @@ from datetime import datetime, timedelta
 
 import numpy as np
 
-from cantus.operators import hashed, neighbors, vocab
+from cantus.operators import hashed, neighbors, sketches, vocab
 from cantus.plans import insights, serving, training
 from cantus.plans.features import cleaned_items
 from cantus.sources.tables import read_parquet
@@ -112,3 +112,30 @@ def test_training_covers_more_songs_than_any_default_sample(spark, scratch_dir):
     rows = spark.range(10_050).selectExpr("id AS item_id", "'a' AS artist", "'s' AS song", "concat('w', id % 4000, ' v', id % 4001) AS text")
     _, covered = training.build_neighbors(rows, method="exact")
     assert covered.count() == 10_050
+
+
+def test_reach_equals_sets_of_songs(spark, sf_small):
+    """The given log, and a part of it delivered twice, against plain sets."""
+    log, songs = (spark.read.parquet(f"{sf_small}/{t}.parquet") for t in ("song_requests", "song_vectors"))
+    catalog = {f"{r.artist} - {r.song}" for r in songs.select("artist", "song").collect() if r.song is not None}
+    asked = defaultdict(set)
+    for r in log.where("requested_at IS NOT NULL").collect():
+        named = r.label if r.channel == "page" else f"{r.artist} - {r.song}" if r.channel == "api" and r.artist and r.song else None
+        if named is not None:
+            asked[r.requested_at.date()].add(named)
+    days = sketches.sketch_requests(log).unionByName(sketches.sketch_requests(log.where("request_id % 3 = 0")))
+    seen = set()
+    for row in sketches.song_reach(days, sketches.sketch_catalog(songs)).orderBy("day").collect():
+        today = asked.pop(row.day) & catalog
+        new = today - seen
+        seen |= today
+        assert (row.songs, row.new_songs, row.songs_so_far) == (len(today), len(new), len(seen))
+        assert math.isclose(row.catalog_share, len(seen) / len(catalog))
+    assert seen and not asked
+
+
+def test_reach_of_an_empty_log(spark, sf_small):
+    log, songs = (spark.read.parquet(f"{sf_small}/{t}.parquet") for t in ("song_requests", "song_vectors"))
+    assert sketches.song_reach(sketches.sketch_requests(log.limit(0)), sketches.sketch_catalog(songs)).isEmpty()
+    (row, *_) = sketches.song_reach(sketches.sketch_requests(log), sketches.sketch_catalog(songs.limit(0))).collect()
+    assert (row.songs, row.catalog_share) == (0, None)

@@ -87,14 +87,17 @@ def find_clusters(sets: DataFrame, percent: int) -> DataFrame:
     most = F.col("n_shingles") * (100.01 / percent)
     bands = F.sequence(F.floor(F.log("n_shingles") / band), F.floor(F.log(most) / band))
     banded = sets.select("rep", "needed", F.explode(bands).alias("band"), "smallest")
-    single = banded.select("rep", "needed", "band", F.explode("smallest").alias("hash"))
-    common = single.groupBy("hash", "band").agg(F.count("*").alias("n")).filter("n > 1")
-    shared = single.join(common, ["hash", "band"]).groupBy("rep", "band", "needed")
-    shared = shared.agg(F.sort_array(F.collect_list(F.struct("n", "hash"))).alias("own")).filter(F.size("own") >= F.col("needed"))
+    # Rows are many, so they are short: a key stands for hash and band, and ``place`` for band and ``needed``,
+    # as the two bands of a set follow each other. Keys that collide only add candidates.
+    place = (2 * F.col("needed") + F.col("band") % 2).alias("place")
+    single = banded.select("rep", place, "band", F.explode("smallest").alias("hash")).select("rep", "place", F.xxhash64("hash", "band").alias("key"))
+    common = single.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
+    shared = single.join(common, "key").groupBy("rep", "place").agg(F.sort_array(F.collect_list(F.struct("n", "key"))).alias("own"))
+    shared = shared.withColumn("needed", F.expr("place DIV 2")).filter(F.size("own") >= F.col("needed"))
     rarest = F.slice("own", 1, (F.size("own") - F.col("needed") + 1).cast("int"))
-    keys = cut_lineage(shared.select("rep", "band", F.explode(rarest["hash"]).alias("hash")))
-    first = keys.groupBy("hash", "band").agg(F.min("rep").alias("first"))
-    return connected_components(keys.join(first, ["hash", "band"]).select(F.col("rep").alias("a"), F.col("first").alias("b")))
+    keys = cut_lineage(shared.select("rep", F.explode(rarest["key"]).alias("key")))
+    first = keys.groupBy("key").agg(F.min("rep").alias("first"))
+    return connected_components(keys.join(first, "key").select(F.col("rep").alias("a"), F.col("first").alias("b")))
 
 
 class PrefixTree:

@@ -4,7 +4,10 @@
 2. Similar sets share many of their smallest hashes. Sets that share too few of them with
    others of like size are done. Of the rest, those that share one of their rarest common hashes form
    clusters, so every link lies inside a cluster.
-3. Each cluster is joined with itself in prefix trees: sets are stored in one order, most
+3. Chance links make some clusters grow faster than the corpus. Those with many members are divided
+   again by all of their hashes: a set stays with others only if it shares one of its rarest, and leaves if
+   too few are common at all.
+4. Each cluster is joined with itself in prefix trees: sets are stored in one order, most
    frequent shingle first, and sets that begin alike share nodes. A search adds up the overlap
    node by node, once for all sets below, and leaves a subtree when its remaining length can't
    reach the similarity any more. A cluster too large for one task is split into blocks; after
@@ -30,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField
 
 from cantus.config import cut_lineage
-from cantus.llm.batches import read_table, send_if_small, with_text_columns
+from cantus.llm.batches import read_table, send_if_small, slices, with_text_columns
 from cantus.llm.components import connected_components
 from cantus.llm.word_hashes import hash_words, mix, shingles
 
@@ -38,6 +41,8 @@ from cantus.llm.word_hashes import hash_words, mix, shingles
 BLOCK_SHINGLES = 1_500_000
 #: Members of a cluster, on average, that every one of its blocks holds to tie the blocks together.
 PIVOTS = 8
+#: Members from which a cluster is divided by all hashes of its sets.
+MANY_MEMBERS = 1_000
 #: Width of a band of sizes, in steps from a size to the largest similar one; one set in so many is in two bands.
 BAND_STEPS = 8
 #: Levels of the prefix trees.
@@ -190,6 +195,40 @@ def _join_blocks(rows: DataFrame, percent: int) -> DataFrame:
     return rows.groupBy("cluster", "x", "y").applyInPandas(run, "a long, b long")
 
 
+def _single_hashes(members: DataFrame) -> DataFrame:
+    """One row per set and shingle: ``cluster``, ``node``, ``size`` and ``hash``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, 3):
+                sets = [np.frombuffer(b, np.int64) for b in part.column(3).to_pylist()]
+                row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+                yield pa.RecordBatch.from_arrays([*(c.take(pa.array(row)) for c in part.columns[:3]), pa.array(np.concatenate(sets))], names=names)
+
+    names = ["cluster", "node", "size", "hash"]
+    return members.select("cluster", "node", "size", "hashes").mapInArrow(run, "cluster long, node long, size long, hash long")
+
+
+def divide_clusters(members: DataFrame, percent: int, many: int = MANY_MEMBERS) -> DataFrame:
+    """``members`` with clusters of ``many`` sets and more divided by all hashes; sets that can't have a link leave them.
+
+    A set shares most of its hashes with any similar one, so it shares one of the few that are rarest in the cluster.
+    """
+    large = cut_lineage(members.groupBy("cluster").count().filter(F.col("count") >= many).select("cluster"))
+    if large.isEmpty():
+        return members
+    single = _single_hashes(members.join(send_if_small(large), "cluster"))
+    common = single.groupBy("cluster", "hash").agg(F.count("*").alias("n")).filter("n > 1")
+    own = single.join(common, ["cluster", "hash"]).groupBy("cluster", "node", "size").agg(F.sort_array(F.collect_list(F.struct("n", "hash"))).alias("own"))
+    spare = F.size("own") - F.ceil(F.col("size") * percent / 100)
+    rarest = own.filter(spare >= 0).select("cluster", "node", F.explode(F.slice("own", 1, (spare + 1).cast("int"))["hash"]).alias("hash"))
+    keys = cut_lineage(rarest)
+    first = keys.groupBy("cluster", "hash").agg(F.min("node").alias("first"))
+    parts = connected_components(keys.join(first, ["cluster", "hash"]).select(F.col("node").alias("a"), F.col("first").alias("b")))
+    divided = members.join(parts, "node").select(F.col("component").alias("cluster"), "node", "size", "hashes")
+    return cut_lineage(members.join(send_if_small(large), "cluster", "left_anti").select(*divided.columns).unionByName(divided))
+
+
 def join_clusters(members: DataFrame, percent: int) -> DataFrame:
     """Links among ``members``: columns ``cluster``, ``node``, ``size`` and packed ``hashes``."""
     totals = members.groupBy("cluster").agg(F.sum("size").alias("total"), F.count("*").alias("count"))
@@ -245,7 +284,7 @@ def join_similar(docs: DataFrame, length: int, percent: int, text: str = "text")
 
     chosen = docs.select("doc_id", F.col(f"`{text}`").alias("text")).join(send_if_small(clusters), "doc_id")
     packed = with_text_columns(chosen, [StructField("size", LongType()), StructField("hashes", BinaryType())], pack, keep=["cluster", "doc_id"])
-    members = cut_lineage(packed.withColumnRenamed("doc_id", "node"))
+    members = divide_clusters(cut_lineage(packed.withColumnRenamed("doc_id", "node")), percent)
     groups = connected_components(join_clusters(members, percent)).withColumnRenamed("node", "rep")
     named = sets.select("n_shingles", "key", "rep").join(groups, "rep", "left").select("key", F.col("n_shingles").alias("n"), F.coalesce("component", "rep").alias("component"))
     same = (signed["key"] == named["key"]) & (F.col("n_shingles") == F.col("n"))

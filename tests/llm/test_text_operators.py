@@ -62,6 +62,16 @@ def test_jaccard_join_equals_brute_force(docs, length, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == expected
 
 
+def test_sets_with_a_common_passage_only_are_divided(spark):
+    passage = np.arange(20)
+    sets = [np.sort(np.r_[passage, 1000 * (i // 2 + 1) + np.arange(40), -i - 1]) for i in range(60)]
+    rows = [(0, i, len(s), s.astype(np.int64).tobytes()) for i, s in enumerate(sets)]
+    members = spark.createDataFrame(rows, "cluster long, node long, size long, hashes binary")
+    divided = jaccard_join.divide_clusters(members, 90, many=50).collect()
+    assert {r.node: r.cluster for r in divided} == {i: i // 2 * 2 for i in range(60)}
+    assert jaccard_join.divide_clusters(members, 90, many=61).count() == 60
+
+
 def test_prefix_tree_finds_all_similar_sets():
     rng = np.random.default_rng(4)
     base = rng.choice(10_000, 80, replace=False)

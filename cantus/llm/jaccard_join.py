@@ -167,18 +167,30 @@ class PrefixTree:
 
 
 def join_block(sets: list[np.ndarray], seeking: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Links that connect the components among ``sets``; each has a member that is ``seeking``."""
+    """Links that connect the components among ``sets``; each has a member that is ``seeking``.
+
+    If all are seeking, a link is found from either end, so members of the largest component aren't searched.
+    """
     tree = PrefixTree(sets)
-    group = np.arange(len(sets))
+    group, members = np.arange(len(sets)), np.ones(len(sets), np.int64)
+    main, spared = 0, bool(seeking.all())
     links = []
-    for i in np.flatnonzero(seeking):
-        if (group == group[i]).all():
-            break
-        near = tree.similar_to(int(i), percent)
-        for g in np.unique(group[near]):
-            if g != group[i]:
-                links.append((int(i), int(near[group[near] == g][0])))
-                group[group == g] = group[i]
+    left = np.array(seeking, bool)
+    while members[main] < len(sets) and (left & (group != main) if spared else left).any():
+        for i in np.flatnonzero(left):
+            if group[i] == main and (spared or members[main] == len(sets)):
+                continue
+            left[i] = False
+            near = tree.similar_to(int(i), percent)
+            own = group[i]
+            found, first = np.unique(group[near], return_index=True)
+            links += [(int(i), int(near[at])) for g, at in zip(found, first, strict=True) if g != own]
+            joined = np.zeros(len(sets), bool)
+            joined[[own, *found]] = True
+            members[own] = members[joined].sum()
+            group[joined[group]] = own
+            if joined[main] or members[own] > members[main]:
+                main = own
     return links
 
 

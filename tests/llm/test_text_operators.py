@@ -62,6 +62,18 @@ def test_jaccard_join_equals_brute_force(docs, length, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == expected
 
 
+def test_near_copies_are_searched_from_few_members(monkeypatch):
+    sets = [np.sort(np.r_[np.arange(100), 1000 + i]).astype(np.uint64) for i in range(200)]
+    sets.append(np.arange(5000, 5100, dtype=np.uint64))
+    searched = []
+    search = jaccard_join.PrefixTree.similar_to
+    monkeypatch.setattr(jaccard_join.PrefixTree, "similar_to", lambda tree, i, percent: searched.append(i) or search(tree, i, percent))
+    links = jaccard_join.join_block(sets, np.ones(201, bool), 90)
+    assert {x for link in links for x in link} == set(range(200))
+    assert len(links) == 199
+    assert len(searched) <= 3
+
+
 def test_sets_with_a_common_passage_only_are_divided(spark):
     passage = np.arange(20)
     sets = [np.sort(np.r_[passage, 1000 * (i // 2 + 1) + np.arange(40), -i - 1]) for i in range(60)]

@@ -1,9 +1,11 @@
-"""The tile search on ties."""
+"""The tile search on ties, and what it copies."""
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cantus.operators import blocks
+from cantus.operators.blocks import SearchSpec, cross_join, self_join
 
 
 @pytest.mark.parametrize("metric", ["cosine", "euclidean"])
@@ -13,3 +15,12 @@ def test_equal_vectors_give_exactly_k_pairs_a_row(metric):
     found = blocks._pairs_from_block(ids, ids, vectors, vectors, ~np.eye(300, dtype=bool), blocks.SearchSpec(metric=metric, k=10))
     assert len(found) == 3000
     assert found.groupby("item_id").similar_id.max().max() == 10
+
+
+def test_rows_are_not_copied_for_every_tile(spark):
+    rows = spark.range(300).select(F.col("id").alias("item_id"), F.array(F.sin("id"), F.cos("id")).alias("vector"))
+    for pairs in (self_join(rows, 300, SearchSpec(k=2), 30), cross_join(rows.limit(50), 50, rows, 300, SearchSpec(k=2), 30)):
+        plan = pairs._jdf.queryExecution().executedPlan().toString()
+        assert "CartesianProduct" in plan
+        assert "Exchange" not in plan
+        assert "Generate" not in plan

@@ -1,6 +1,9 @@
 """The tile search on ties, and what it copies."""
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -24,3 +27,22 @@ def test_rows_are_not_copied_for_every_tile(spark):
         assert "CartesianProduct" in plan
         assert "Exchange" not in plan
         assert "Generate" not in plan
+
+
+@pytest.mark.parametrize("metric", ["cosine", "euclidean"])
+def test_products_of_two_tiles_take_little_memory(metric):
+    """Products are looked at in blocks that fit a core's cache, and the best of all blocks are kept."""
+    vectors = np.random.default_rng(3).normal(size=(5_000, 8)).astype(np.float32)
+    table = pa.table({"item_id": np.arange(5_000), "vector": vectors.tolist()})
+    search = blocks.BlockSearch(table, SearchSpec(metric=metric, k=3, min_cosine=9.0, max_distance=1.1))
+    tracemalloc.start()
+    search.compare(table)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 15e6
+    found = search.finish().to_pandas().sort_values(["item_id", "score", "similar_id"], ascending=[True, metric != "cosine", True])
+    wide = vectors[:100].astype(np.float64)
+    scores = wide @ vectors.T if metric == "cosine" else np.linalg.norm(wide[:, None] - vectors, axis=2)
+    for i, row in enumerate(scores):
+        passed = [j for j in np.argsort(-row if metric == "cosine" else row) if j != i and (row[j] > 9.0 if metric == "cosine" else row[j] < 1.1)]
+        assert found[found.item_id == i].similar_id.tolist() == passed[:3]

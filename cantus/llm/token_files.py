@@ -12,12 +12,15 @@ come first. Repeated rows are written as often as they occur. Other columns are
 
 from __future__ import annotations
 
+import json
 import os
+import re
+import unicodedata
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +34,27 @@ from cantus.llm.batches import read_table, send_if_small, slices
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
+#: Rules of a tokenizer that lowers letters and splits words into runs of letters, single digits and runs of signs.
+LOWERED = {
+    "type": "Sequence",
+    "normalizers": [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}],
+}
+SPLIT = {
+    "type": "Sequence",
+    "pretokenizers": [
+        {"type": "Split", "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}, "behavior": "Removed", "invert": True},
+        {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+    ],
+}
+#: Characters up to the end of the Latin letters, without the white space among them that words may hold.
+LATIN = "\x00-\x84\x86-\x9f\xa1-\u024f"
+LETTERS, NUMBERS = ("".join(c for c in map(chr, range(0x250)) if unicodedata.category(c)[0] == kind and c == c.lower()) for kind in "LN")
+is_latin = re.compile(f"[{LATIN}]+").fullmatch
+#: The pieces into which these rules split a lower-case Latin word.
+PIECES = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{LETTERS}]+|[{NUMBERS}]|[^{LETTERS}{NUMBERS}]+").findall
+#: The characters that stand for bytes in the vocabulary: printable ones for themselves, the others from 256 on.
+SHOWN = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTE_CHARACTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in SHOWN)}
 #: Words whose ids a worker remembers; it starts anew beyond that.
 REMEMBERED_WORDS = 400_000
 ORC_OPTIONS = {
@@ -42,28 +66,48 @@ ORC_OPTIONS = {
 }
 
 
+class KnownWords(dict):
+    """Packed ids of words without white space, worked out when a word is first looked up.
+
+    Most new words are known ones with other capitals, digits or signs around them. If the tokenizer splits words
+    by the rules :data:`LOWERED` and :data:`SPLIT`, Latin ones are put together from their pieces.
+    """
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        super().__init__()
+        self.tokenizer, self.model = tokenizer, tokenizer.model
+        rules = json.loads(tokenizer.to_str())
+        self.added = [t["content"].lower() for t in rules["added_tokens"]]
+        self.in_pieces = (rules["normalizer"], rules["pre_tokenizer"], rules["post_processor"]) == (LOWERED, SPLIT, None)
+
+    def _encode(self, word: str) -> bytes:
+        lower = word.lower()
+        if self.in_pieces and is_latin(lower) and (lower == word or is_latin(word)) and not any(t in lower for t in self.added):
+            pieces = PIECES(lower)
+            if pieces != [word]:
+                return b"".join([self[p.encode()] for p in pieces])
+            if word.isalpha():
+                shown = word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_CHARACTERS)
+                return array("i", [t.id for t in self.model.tokenize(shown)]).tobytes()
+        return array("i", self.tokenizer.encode([word], is_pretokenized=True, add_special_tokens=False).ids).tobytes()
+
+    def __missing__(self, word: bytes) -> bytes:
+        ids = self[word] = self._encode(word.decode())
+        return ids
+
+
 class WordEncoder:
     """Encodes texts word by word, which gives the same ids when the tokenizer splits at white space."""
 
     def __init__(self, tokenizer_file: str) -> None:
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.known: dict[bytes, bytes] = {}
+        self.known = KnownWords(Tokenizer.from_file(tokenizer_file))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as packed 32-bit integers, the end id last."""
-        words = [t.encode().split() for t in texts]
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-        new = list({w for ws in words for w in ws if w not in self.known})
-        if new:
-            found = self.tokenizer.encode([w.decode() for w in new], is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(found.ids, "<i4")
-            sizes = np.bincount(np.array(found.word_ids, dtype=np.int64), minlength=len(new))
-            stops = np.cumsum(sizes) * 4
-            packed = ids.tobytes()
-            self.known.update(zip(new, (packed[a:b] for a, b in zip([0, *stops[:-1].tolist()], stops.tolist(), strict=True)), strict=True))
         end = np.array([END_ID], "<i4").tobytes()
-        return [b"".join(chain(map(self.known.__getitem__, ws), (end,))) for ws in words]
+        return [b"".join(map(self.known.__getitem__, t.encode().split())) + end for t in texts]
 
 
 @lru_cache(maxsize=2)

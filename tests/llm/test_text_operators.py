@@ -195,6 +195,18 @@ def test_character_map_gives_the_longest_replacement():
     assert (entries["①"], entries["Ａ"], entries["é"]) == ("1", "A", "é")
 
 
+def test_words_put_together_from_pieces_have_the_ids_of_the_whole():
+    file = os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE)
+    encoder, tokenizer = token_files.WordEncoder(file), token_files.Tokenizer.from_file(file)
+    # Made-up strings of parts that are split, lowered or reserved in different ways.
+    parts = ["'s", "'LL", "'", "a", "B", "tion", "9", "½", "--", "\x1c", "\x85", "\xa0", "é", "İ", "ß", "ª", "\u0301", "Σ", "ǅ", "“", "K", "</w>", "<|endoftext|>", " "]
+    texts = ["".join(random.Random(i).choices(parts, k=1 + i % 9)) for i in range(5_000)]
+    found = [np.frombuffer(ids, "<i4").tolist() for ids in encoder.encode(texts)]
+    assert found == [[*tokenizer.encode(t, add_special_tokens=False).ids, 1] for t in texts]
+    encoder.known.tokenizer = None  # known pieces are enough for a new word
+    assert np.frombuffer(encoder.encode(["Tion--9a'LL"])[0], "<i4").tolist() == [*tokenizer.encode("tion--9a'll", add_special_tokens=False).ids, 1]
+
+
 def test_token_files_round_trip(spark, docs, scratch_dir):
     file = os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE)
     path = os.path.join(scratch_dir, "tokens")
